@@ -201,3 +201,144 @@ RESOLVE_IDENTITY = _with(_WASHED, _SPLIT, _DICTIONARY, _LOCATED, _RESOLVED) + "S
 IDENTITY_REJECTS = _with(_WASHED, _SPLIT, _DICTIONARY, _LOCATED, _RESOLVED) + (
     "SELECT device_id, session_id, ts, event_id, account2 AS account, backfilled, reason "
     "FROM resolved WHERE reason IS NOT NULL")
+
+_VIEWS = """
+views AS (
+  SELECT dt, session_id, guid, ts, properties['url'] AS url, properties['refUrl'] AS ref_url
+  FROM detail WHERE event_id = 'pageView' AND ({day})
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY dt, session_id
+                               ORDER BY ts, url NULLS FIRST, ref_url NULLS FIRST) AS pos
+  FROM views
+),
+rooted AS (
+  SELECT *, (pos = 1 OR ref_url IS NULL OR starts_with(ref_url, 'http://')) AS is_root FROM numbered
+),
+treed AS (
+  SELECT *, sum(CASE WHEN is_root THEN 1 ELSE 0 END) OVER (PARTITION BY dt, session_id ORDER BY pos
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tree_id
+  FROM rooted
+),
+parents AS (
+  SELECT t.*, CASE WHEN t.is_root THEN NULL
+                   WHEN starts_with(t.ref_url, '/') THEN coalesce(
+                     (SELECT max(u.pos) FROM treed u
+                      WHERE u.dt = t.dt AND u.session_id = t.session_id AND u.tree_id = t.tree_id
+                        AND u.pos <= t.pos AND u.url = t.ref_url), t.pos - 1) END AS parent_pos
+  FROM treed t
+),
+kept AS (
+  SELECT dt, session_id, pos FROM parents WHERE is_root
+  UNION ALL
+  SELECT p.dt, p.session_id, p.pos FROM parents p
+  JOIN kept k ON p.dt = k.dt AND p.session_id = k.session_id AND p.parent_pos = k.pos
+  WHERE p.parent_pos < p.pos
+),
+ancestors AS (
+  SELECT p.dt, p.session_id, p.pos, p.parent_pos AS anc
+  FROM parents p JOIN kept k USING (dt, session_id, pos) WHERE p.parent_pos IS NOT NULL
+  UNION ALL
+  SELECT a.dt, a.session_id, a.pos, p.parent_pos FROM ancestors a
+  JOIN parents p ON p.dt = a.dt AND p.session_id = a.session_id AND p.pos = a.anc
+  WHERE p.parent_pos IS NOT NULL
+),
+follow AS (SELECT dt, session_id, anc AS pos, count(*) AS n FROM ancestors GROUP BY ALL),
+forest AS (
+  SELECT p.dt, p.session_id, p.pos, p.ts, p.url, p.ref_url, p.tree_id, p.parent_pos,
+         CAST(coalesce(f.n, 0) AS INTEGER) AS follow_pv, p.guid
+  FROM parents p JOIN kept k USING (dt, session_id, pos)
+  LEFT JOIN follow f USING (dt, session_id, pos)
+)"""
+
+_REF_TYPE = """CASE WHEN ref_url IS NULL THEN '直接访问'
+     WHEN starts_with(ref_url, '/') THEN '站内跳转'
+     WHEN regexp_extract(ref_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)
+          IN ('search.example.com', 'find.example.net', 'www.seekr.example', 'so.example.org')
+       THEN regexp_extract(ref_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)
+     ELSE '外链访问' END"""
+
+_CHAIN = (_WASHED, _SPLIT, _DICTIONARY, _LOCATED, _RESOLVED)
+
+PAGE_FOREST = ("WITH RECURSIVE " + _with(*_CHAIN, _VIEWS.format(day=f"dt = {_busiest('app_log')}"))[5:]
+               + "SELECT session_id, pos, ts, url, ref_url, tree_id, parent_pos, follow_pv FROM forest")
+
+_WIDE = f"""
+wide AS (
+  SELECT r.url, r.session_id, r.guid, coalesce(r.next_ts, se.ses_end) - r.ts AS stay_long, r.ref_url,
+         r.ts, CASE WHEN du.guid IS NOT NULL THEN 1 ELSE 0 END AS is_new, r.follow_pv,
+         CASE WHEN r.next_ts IS NULL THEN 1 ELSE 0 END AS is_exit,
+         CASE WHEN r.rk = 1 THEN 1 ELSE 0 END AS is_enter, {_REF_TYPE} AS ref_type, r.dt
+  FROM (SELECT *, lead(ts) OVER (PARTITION BY dt, session_id ORDER BY pos) AS next_ts,
+               row_number() OVER (PARTITION BY dt, session_id ORDER BY pos) AS rk FROM forest) r
+  LEFT JOIN session_ends se ON se.session_id = r.session_id AND se.dt = r.dt
+  LEFT JOIN (SELECT DISTINCT guid, dt FROM daily_users WHERE is_new = 1) du
+         ON du.guid = r.guid AND du.dt = r.dt
+)"""
+
+_WIDE_WITH = "WITH RECURSIVE " + _with(*_CHAIN, _VIEWS.format(day="true"), _WIDE)[5:]
+
+PAGE_VIEW_WIDE = _WIDE_WITH + "SELECT * FROM wide"
+
+_ATTR = """
+sel AS (
+  SELECT guid, event_id, ts, {group} AS grp,
+         coalesce(event_id = 'e5' AND properties['p5'] = 'v2', false) AS is_goal
+  FROM attr_events
+  WHERE ({day}) AND ((event_id = 'e5' AND properties['p5'] = 'v2') OR event_id IN ('e1', 'e2', 'e4'))
+),
+ordered AS (
+  SELECT *, sum(CASE WHEN is_goal THEN 1 ELSE 0 END) OVER (
+              PARTITION BY guid, grp ORDER BY ts, is_goal, event_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS goals_before,
+            sum(CASE WHEN is_goal THEN 1 ELSE 0 END) OVER (PARTITION BY guid, grp) AS goals_total
+  FROM sel
+),
+touches AS (
+  SELECT guid, grp, event_id, ts, goals_before AS path,
+         row_number() OVER (PARTITION BY guid, grp, goals_before ORDER BY ts, event_id) AS i,
+         count(*) OVER (PARTITION BY guid, grp, goals_before) AS n
+  FROM ordered WHERE NOT is_goal AND goals_before < goals_total
+),
+credits AS (
+  SELECT 'model_1' AS model_id, guid, event_id AS attr_event, '首次触点归因' AS attr_alg, 100.0 AS attr_weight, grp
+  FROM touches WHERE i = 1
+  UNION ALL
+  SELECT 'model_1', guid, event_id, '末次触点归因', 100.0, grp FROM touches WHERE i = n
+  UNION ALL
+  SELECT 'model_1', guid, event_id, '线性归因', 100.0 / n, grp FROM touches
+  UNION ALL
+  SELECT 'model_1', guid, event_id, '时间衰减归因', i * 100.0 / (n * (n + 1) / 2.0), grp FROM touches
+),
+paths AS (
+  SELECT t.guid, t.grp, t.path, list(t.event_id ORDER BY t.i) AS touches, max(t.n) AS n,
+         min(g.ts) AS goal_ts
+  FROM touches t JOIN ordered g ON g.guid = t.guid AND g.grp = t.grp AND g.is_goal
+                                AND g.goals_before = t.path + 1
+  GROUP BY t.guid, t.grp, t.path
+)"""
+
+
+def _attr(day: str, group: str = "dt") -> str:
+    return _with(_ATTR.format(day=day, group=group))
+
+
+_ATTR_DAY = f"dt = {_busiest('attr_events')}"
+
+ATTRIBUTE_CONVERSIONS = _attr(_ATTR_DAY) + (
+    "SELECT model_id, guid, attr_event, attr_alg, attr_weight FROM credits")
+
+ATTRIBUTE_CONVERSIONS_RANGE = _attr("true", group="'range'") + (
+    "SELECT model_id, guid, attr_event, attr_alg, attr_weight FROM credits")
+
+CONVERSION_PATHS = _attr(_ATTR_DAY) + (
+    "SELECT guid, CAST(row_number() OVER (PARTITION BY guid, grp ORDER BY path) AS INTEGER) AS path_no, "
+    "touches, CAST(n AS INTEGER) AS n, goal_ts FROM paths")
+
+ATTRIBUTION_CREDIT_TOTALS = _attr(_ATTR_DAY) + (
+    "SELECT attr_alg, attr_event, sum(attr_weight) AS credit, count(*) AS touches "
+    "FROM credits GROUP BY ALL")
+
+PATH_LENGTH_DISTRIBUTION = _attr("true") + (
+    "SELECT grp AS dt, CAST(n AS INTEGER) AS n, count(*) AS paths, count(DISTINCT guid) AS users "
+    "FROM paths GROUP BY ALL")
