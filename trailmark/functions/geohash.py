@@ -39,31 +39,34 @@ def with_geohash(df: DataFrame, lat: str | Column, lng: str | Column, out: str =
     ok = lat_c.isNotNull() & lng_c.isNotNull()
     if when is not None:
         ok = ok & when
-    x = (df.withColumn("_gh_ok", ok)
-         .withColumn("_gh_x", F.when(F.col("_gh_ok"), lng_c))
-         .withColumn("_gh_y", F.when(F.col("_gh_ok"), lat_c)))
-    for axis, low in (("x", -180.0), ("y", -90.0)):
-        v = F.col(f"_gh_{axis}")
-        x = x.withColumn(f"_gh_e{axis}", F.floor((v - F.lit(low)) / F.lit(_CELL)).cast("long"))
-    for axis, low, bits in (("x", -180.0, 13), ("y", -90.0, 12)):
-        v, est = F.col(f"_gh_{axis}"), F.col(f"_gh_e{axis}")
+    tmp = ["_gh_ok", "_gh_x", "_gh_y", "_gh_ex", "_gh_ey", "_gh_qx", "_gh_qy"]
+    x = df.select("*", ok.alias("_gh_ok"))
+    x = x.select("*", F.when(F.col("_gh_ok"), lng_c).alias("_gh_x"),
+                 F.when(F.col("_gh_ok"), lat_c).alias("_gh_y"))
+    x = x.select("*", *[F.floor((F.col(f"_gh_{a}") - F.lit(low)) / F.lit(_CELL)).cast("long").alias(f"_gh_e{a}")
+                        for a, low in (("x", -180.0), ("y", -90.0))])
+    quantised = []
+    for a, low, bits in (("x", -180.0, 13), ("y", -90.0, 12)):
+        v, est = F.col(f"_gh_{a}"), F.col(f"_gh_e{a}")
         fixed = (F.when(v >= (est + 1) * F.lit(_CELL) + F.lit(low), est + 1)
                  .when(v < est * F.lit(_CELL) + F.lit(low), est - 1)
                  .otherwise(est))
-        x = x.withColumn(f"_gh_q{axis}", F.least(F.greatest(fixed, F.lit(0)), F.lit((1 << bits) - 1)))
+        quantised.append(F.least(F.greatest(fixed, F.lit(0)), F.lit((1 << bits) - 1)).alias(f"_gh_q{a}"))
+    x = x.select("*", *quantised)
     qx, qy = F.col("_gh_qx"), F.col("_gh_qy")
-    code = F.lit(0).cast("long")
-    for j in range(25):
-        src, shift = (qx, 12 - j // 2) if j % 2 == 0 else (qy, 11 - j // 2)
-        code = code + F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 24 - j)
-    x = x.withColumn("_gh_code", code)
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(F.col("_gh_code"), 20 - 5 * i).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
-        for i in range(5)
-    ]
-    x = x.withColumn(out, F.when(F.col("_gh_ok"), F.concat(*chars)))
-    return x.drop("_gh_ok", "_gh_x", "_gh_y", "_gh_ex", "_gh_ey", "_gh_qx", "_gh_qy", "_gh_code")
+    chars = []
+    for i in range(5):
+        # Bits 5i .. 5i+4 of the interleaved code: even positions come from
+        # longitude, odd ones from latitude.
+        index = None
+        for k in range(5):
+            j = 5 * i + k
+            src, shift = (qx, 12 - j // 2) if j % 2 == 0 else (qy, 11 - j // 2)
+            term = F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 4 - k)
+            index = term if index is None else index.bitwiseOR(term)
+        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (index + 1).cast("int"), 1))
+    x = x.select("*", F.when(F.col("_gh_ok"), F.concat(*chars)).alias(out))
+    return x.drop(*tmp)
 
 
 def valid_position(lat: str | Column, lng: str | Column) -> Column:

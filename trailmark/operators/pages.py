@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.operators.scan import running, time_bucket
+from trailmark.session import materialize
 
 # Referrer labels: direct visit, internal jump, external link.
 DIRECT = "直接访问"
@@ -123,8 +124,9 @@ def page_forest(views: DataFrame, keep_orphans: bool = False) -> DataFrame:
     and subtree-size folds run per tree as an Arrow-batched ``applyInPandas``
     over four integer columns only.
     """
-    numbered = number_views(views)
-    linked = link_parents(numbered, keep_orphans=keep_orphans)
+    # The views feed several scans and joins; each stage is computed once.
+    numbered = materialize(number_views(materialize(views)))
+    linked = materialize(link_parents(numbered, keep_orphans=keep_orphans))
     folded = (linked.select("dt", "session_id", "tree_id", "pos", "is_root", "parent_pos")
               .groupBy("dt", "session_id", "tree_id")
               .applyInPandas(_fold_tree, "dt string, session_id string, tree_id int, pos int, "
@@ -154,8 +156,8 @@ def page_view_wide(forest: DataFrame, session_ends: DataFrame, daily_users: Data
     no hot key, instead of a ``lead`` over a whole session.  Dwell time is the
     next view's ts minus ts, or the session end for the last view.
     """
-    ranked = running(forest, ["dt", "session_id"], time_bucket("ts", _HOUR_MS),
-                     [F.col("pos").asc()], sums={"_rank": F.lit(1)})
+    ranked = materialize(running(materialize(forest), ["dt", "session_id"], time_bucket("ts", _HOUR_MS),
+                                 [F.col("pos").asc()], sums={"_rank": F.lit(1)}))
     nxt = ranked.select("dt", "session_id", (F.col("_rank") - 1).alias("_rank"),
                         F.col("ts").alias("_next_ts"))
     x = ranked.join(nxt, on=["dt", "session_id", "_rank"], how="left")

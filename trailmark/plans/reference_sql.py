@@ -342,3 +342,289 @@ ATTRIBUTION_CREDIT_TOTALS = _attr(_ATTR_DAY) + (
 PATH_LENGTH_DISTRIBUTION = _attr("true") + (
     "SELECT grp AS dt, CAST(n AS INTEGER) AS n, count(*) AS paths, count(DISTINCT guid) AS users "
     "FROM paths GROUP BY ALL")
+
+_DETAIL_WITH = _with(*_CHAIN)
+
+BUILD_SESSION_ENDS = _with(_WASHED) + (
+    "SELECT session_id, min(ts) AS first_ts, max(ts) AS ses_end, count(*) AS events, dt "
+    "FROM washed GROUP BY session_id, dt")
+
+BUILD_DAILY_USERS = _DETAIL_WITH + """
+SELECT a.guid, CASE WHEN f.first_dt IS NULL OR f.first_dt >= a.dt THEN 1 ELSE 0 END AS is_new, a.dt
+FROM (SELECT DISTINCT guid, dt FROM detail) a
+LEFT JOIN (SELECT guid, min(dt) AS first_dt FROM daily_users GROUP BY guid) f ON f.guid = a.guid
+"""
+
+UPDATE_DEVICE_BINDINGS = _with(_WASHED) + """
+, days AS (SELECT DISTINCT dt FROM washed),
+old AS (
+  SELECT device_id, account, strftime(CAST(dt AS DATE) + 1, '%Y-%m-%d') AS dt, weight, last_login
+  FROM device_bindings
+  WHERE strftime(CAST(dt AS DATE) + 1, '%Y-%m-%d') IN (SELECT dt FROM days)
+),
+new AS (
+  SELECT device_id, account, dt, count(DISTINCT session_id) AS s, max(ts) AS l
+  FROM washed WHERE account IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(o.device_id, n.device_id) AS device_id, coalesce(o.account, n.account) AS account,
+       CAST(coalesce(o.weight, 0) + coalesce(n.s, 0) AS DOUBLE) AS weight,
+       greatest(o.last_login, n.l) AS last_login, coalesce(o.dt, n.dt) AS dt
+FROM old o FULL JOIN new n ON o.device_id = n.device_id AND o.account = n.account AND o.dt = n.dt
+"""
+
+ASSIGN_TEMP_IDS = _with(_WASHED) + f"""
+SELECT device_id, (SELECT max(user_id) FROM device_tmpids) + row_number() OVER (ORDER BY device_id) AS user_id
+FROM (SELECT DISTINCT device_id FROM washed WHERE dt = {_busiest('app_log')}
+      AND device_id NOT IN (SELECT device_id FROM device_tmpids))
+"""
+
+GEO_TRAFFIC_DAILY = _with(_WASHED, _SPLIT, _DICTIONARY, _LOCATED) + """
+SELECT dt, province, city, count(*) AS events, count(DISTINCT device_id) AS devices,
+       count(*) FILTER (WHERE event_id = 'pageView') AS page_views,
+       count(*) FILTER (WHERE gps_located) AS gps_located
+FROM located GROUP BY ALL
+"""
+
+GEOHASH_CELL_TRAFFIC = _with(_WASHED) + f"""
+SELECT dt, geohash, count(*) AS events, count(DISTINCT device_id) AS devices FROM (
+  SELECT dt, device_id, {_geohash('latitude', 'longitude')} AS geohash FROM washed
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC = _with(_WASHED) + """
+SELECT make_timestamp((ts - ts % 3600000) * 1000) AS hour_start, count(*) AS events,
+       count(DISTINCT device_id) AS devices, count(*) FILTER (WHERE event_id = 'pageView') AS page_views
+FROM washed GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT = """
+SELECT dt, CAST(CAST(dt AS DATE) - CAST(make_timestamp("timestamp" * 1000) AS DATE) AS INTEGER) AS lag_days,
+       count(*) AS rows, count(DISTINCT deviceid) AS devices
+FROM app_log GROUP BY ALL
+"""
+
+DUPLICATE_EVENT_REPORT = """
+SELECT dt, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE n > 1) AS duplicated_groups
+FROM (SELECT dt, count(*) AS n FROM app_log
+      GROUP BY dt, account, appid, appversion, carrier, deviceid, devicetype, eventid, ip, latitude,
+               longitude, nettype, osname, osversion, list_sort(map_entries(properties)),
+               releasechannel, resolution, sessionid, "timestamp")
+GROUP BY dt
+"""
+
+_RAW = ["account", "appid", "appversion", "carrier", "deviceid", "devicetype", "eventid", "ip",
+        "latitude", "longitude", "nettype", "osname", "osversion", "properties",
+        "releasechannel", "resolution", "sessionid", "timestamp"]
+
+
+def _blank(c: str) -> str:
+    if c in ("latitude", "longitude", "timestamp"):
+        return "0"
+    if c == "properties":
+        return "count(*) FILTER (WHERE properties IS NOT NULL AND cardinality(properties) = 0)"
+    return f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_matches({c}, '^\\s*$'))"
+
+
+DATA_QUALITY_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT dt, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    f"{_blank(c if c != 'timestamp' else 'timestamp')} AS blanks FROM app_log GROUP BY dt"
+    for c in _RAW)
+
+CAMPAIGN_CLICK_THROUGH = _with(_WASHED) + """
+SELECT dt, kind, id, count(*) FILTER (WHERE is_show) AS shows, count(*) FILTER (WHERE NOT is_show) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE is_show) > 0
+            THEN count(*) FILTER (WHERE NOT is_show) * 1.0 / count(*) FILTER (WHERE is_show) END AS ctr
+FROM (
+  SELECT dt, 'ad' AS kind, properties['adId'] AS id, event_id = 'adShow' AS is_show FROM washed
+  WHERE event_id IN ('adShow', 'adClick')
+  UNION ALL
+  SELECT dt, 'promotion', properties['promotionId'], event_id = 'promotionShow' FROM washed
+  WHERE event_id IN ('promotionShow', 'promotionClick'))
+WHERE id IS NOT NULL GROUP BY ALL
+"""
+
+CHANNEL_ACQUISITION = _with(_WASHED) + """
+SELECT first_dt, channel, count(*) AS new_devices FROM (
+  SELECT device_id, min(dt) OVER (PARTITION BY device_id) AS first_dt, release_channel AS channel,
+         row_number() OVER (PARTITION BY device_id ORDER BY ts, release_channel NULLS LAST) AS rn
+  FROM washed) WHERE rn = 1 GROUP BY ALL
+"""
+
+DEVICE_MIX_DAILY = _with(_WASHED) + """
+SELECT dt, lower(os_name) AS os, device_type, app_version, count(DISTINCT device_id) AS devices,
+       count(*) AS events FROM washed GROUP BY ALL
+"""
+
+DAILY_ACTIVE_SUMMARY = _DETAIL_WITH + """
+SELECT dt, count(DISTINCT guid) AS users, count(DISTINCT device_id) AS devices,
+       count(DISTINCT new_session_id) AS sessions, count(*) AS events,
+       count(*) FILTER (WHERE event_id = 'pageView') AS page_views
+FROM detail GROUP BY dt
+"""
+
+USER_ACTIVITY_SUMMARY = _DETAIL_WITH + """
+SELECT guid, min(dt) AS first_dt, max(dt) AS last_dt, count(DISTINCT dt) AS active_days,
+       count(DISTINCT (dt, new_session_id)) AS sessions, count(*) AS events,
+       count(DISTINCT device_id) AS devices, count(*) FILTER (WHERE event_id = 'submitOrder') AS orders
+FROM detail GROUP BY guid
+"""
+
+_SESSION_STATS = """
+session_stats AS (
+  SELECT dt, new_session_id, min(device_id) AS device_id, min(ts) AS start_ts, max(ts) AS end_ts,
+         max(ts) - min(ts) AS duration_ms, count(*) AS events,
+         count(*) FILTER (WHERE event_id = 'pageView') AS page_views,
+         count(DISTINCT CASE WHEN event_id = 'pageView' THEN properties['url'] END) AS distinct_pages,
+         CAST(max(CASE WHEN event_id = 'submitOrder' THEN 1 ELSE 0 END) AS INTEGER) AS has_order
+  FROM split GROUP BY dt, new_session_id
+)"""
+
+SESSION_STATS = _with(_WASHED, _SPLIT, _SESSION_STATS) + "SELECT * FROM session_stats"
+
+DAILY_SESSION_SUMMARY = _with(_WASHED, _SPLIT, _SESSION_STATS) + """
+SELECT dt, count(*) AS sessions, avg(duration_ms) AS avg_duration_ms,
+       max(CASE WHEN rn = ceil(n / 2.0) THEN duration_ms END) AS median_duration_ms,
+       count(*) FILTER (WHERE events = 1) AS bounce_sessions,
+       count(*) FILTER (WHERE events = 1) * 1.0 / count(*) AS bounce_rate
+FROM (SELECT *, row_number() OVER (PARTITION BY dt ORDER BY duration_ms) AS rn,
+             count(*) OVER (PARTITION BY dt) AS n FROM session_stats)
+GROUP BY dt
+"""
+
+PAGE_TRAFFIC_DAILY = _WIDE_WITH + """
+SELECT dt, url, count(*) AS views, count(DISTINCT guid) AS visitors, sum(is_enter) AS entries,
+       sum(is_exit) AS exits, avg(stay_long) AS avg_stay_ms, sum(follow_pv) AS total_follow_pv
+FROM wide GROUP BY ALL
+"""
+
+TOP_PAGES_DAILY = _with(_WASHED) + """
+SELECT dt, CAST(rk AS INTEGER) AS rank, url, views FROM (
+  SELECT dt, url, views, row_number() OVER (PARTITION BY dt ORDER BY views DESC, url) AS rk FROM (
+    SELECT dt, properties['url'] AS url, count(*) AS views FROM washed
+    WHERE event_id = 'pageView' AND properties['url'] IS NOT NULL GROUP BY ALL))
+WHERE rk <= 10
+"""
+
+REFERRER_MIX_DAILY = _WIDE_WITH + """
+SELECT dt, ref_type, views, views * 1.0 / sum(views) OVER (PARTITION BY dt) AS share
+FROM (SELECT dt, ref_type, count(*) AS views FROM wide GROUP BY dt, ref_type)
+"""
+
+PAGE_TRANSITIONS = ("WITH RECURSIVE " + _with(*_CHAIN, _VIEWS.format(day="true"))[5:] + """
+SELECT c.dt, p.url AS from_url, c.url AS to_url, count(*) AS steps, count(DISTINCT c.session_id) AS sessions
+FROM forest c JOIN forest p ON p.dt = c.dt AND p.session_id = c.session_id AND p.pos = c.parent_pos
+GROUP BY ALL
+""")
+
+ENTRY_PAGE_BOUNCE = _WIDE_WITH + """
+SELECT dt, url, count(*) AS sessions, count(*) FILTER (WHERE views = 1) AS bounces,
+       count(*) FILTER (WHERE views = 1) * 1.0 / count(*) AS bounce_rate
+FROM (SELECT dt, session_id, max(CASE WHEN is_enter = 1 THEN url END) AS url, count(*) AS views
+      FROM wide GROUP BY dt, session_id)
+GROUP BY ALL
+"""
+
+PRODUCT_FUNNEL = _with(_WASHED, _SPLIT) + """
+, per AS (
+  SELECT dt, new_session_id, min(ts) FILTER (WHERE event_id = 'productView') AS pv,
+         max(ts) FILTER (WHERE event_id = 'submitOrder') AS ord
+  FROM split GROUP BY ALL
+),
+cart AS (
+  SELECT s.dt, s.new_session_id, min(s.ts) AS cart FROM split s
+  JOIN per p ON p.dt = s.dt AND p.new_session_id = s.new_session_id
+  WHERE s.event_id = 'addCart' AND s.ts >= p.pv GROUP BY ALL
+)
+SELECT p.dt, count(*) AS sessions, count(pv) AS step1, count(c.cart) AS step2,
+       count(*) FILTER (WHERE ord >= c.cart) AS step3
+FROM per p LEFT JOIN cart c ON c.dt = p.dt AND c.new_session_id = p.new_session_id
+GROUP BY p.dt
+"""
+
+USER_RETENTION = """
+WITH cohort AS (SELECT DISTINCT guid, dt AS cohort_dt FROM daily_users WHERE is_new = 1),
+last AS (SELECT max(dt) AS m FROM daily_users),
+active AS (SELECT DISTINCT guid, dt FROM daily_users)
+SELECT c.cohort_dt, count(*) AS cohort_size,
+  CASE WHEN strftime(CAST(c.cohort_dt AS DATE) + 1, '%Y-%m-%d') <= (SELECT m FROM last)
+       THEN count(a1.guid) END AS retained_1,
+  CASE WHEN strftime(CAST(c.cohort_dt AS DATE) + 3, '%Y-%m-%d') <= (SELECT m FROM last)
+       THEN count(a3.guid) END AS retained_3,
+  CASE WHEN strftime(CAST(c.cohort_dt AS DATE) + 7, '%Y-%m-%d') <= (SELECT m FROM last)
+       THEN count(a7.guid) END AS retained_7
+FROM cohort c
+LEFT JOIN active a1 ON a1.guid = c.guid AND a1.dt = strftime(CAST(c.cohort_dt AS DATE) + 1, '%Y-%m-%d')
+LEFT JOIN active a3 ON a3.guid = c.guid AND a3.dt = strftime(CAST(c.cohort_dt AS DATE) + 3, '%Y-%m-%d')
+LEFT JOIN active a7 ON a7.guid = c.guid AND a7.dt = strftime(CAST(c.cohort_dt AS DATE) + 7, '%Y-%m-%d')
+GROUP BY c.cohort_dt
+"""
+
+NEW_USER_FIRST_TOUCH = ("WITH RECURSIVE " + _with(
+    *_CHAIN, _VIEWS.format(day=f"dt = {_busiest('app_log')}"), _WIDE)[5:] + f"""
+, firsts AS (
+  SELECT * FROM (
+    SELECT w.*, row_number() OVER (PARTITION BY guid ORDER BY ts, session_id, url NULLS FIRST) AS rn
+    FROM wide w WHERE guid IN (SELECT guid FROM daily_users
+                               WHERE dt = {_busiest('app_log')} AND is_new = 1))
+  WHERE rn = 1
+)
+SELECT f.guid, f.session_id, f.url, f.ref_type, f.ts,
+       (SELECT min(province) FROM detail d WHERE d.dt = f.dt AND d.guid = f.guid
+          AND d.session_id = f.session_id AND d.ts = f.ts) AS province
+FROM firsts f
+""")
+
+LINE_COUNT_REPORT = """
+SELECT host AS log_server_name,
+       CASE WHEN regexp_full_match(name, '.*\\.[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN name[1:len(name) - 11] ELSE name END AS log_type,
+       CASE WHEN regexp_full_match(name, '.*\\.[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN right(name, 10) END AS log_date,
+       count(*) AS line_cnt
+FROM (SELECT host, regexp_extract(path, '([^/]*)$', 1) AS name FROM log_lines)
+GROUP BY ALL
+"""
+
+DAILY_LINE_TOTAL = """
+WITH d AS (SELECT log_date FROM line_reports GROUP BY log_date ORDER BY count(*) DESC, log_date LIMIT 1)
+SELECT (SELECT log_date FROM d) AS log_date,
+       CAST(coalesce(sum(line_cnt), 0) AS BIGINT) AS total
+FROM line_reports WHERE log_date = (SELECT log_date FROM d)
+"""
+
+DAILY_LINE_TOTAL_BY_TYPE = """
+SELECT log_date, log_type, CAST(sum(line_cnt) AS BIGINT) AS total FROM line_reports GROUP BY ALL
+"""
+
+LINE_COUNT_RECONCILE = f"""
+WITH rep AS (SELECT log_server_name, log_type, log_date, max(line_cnt) AS reported
+             FROM line_reports GROUP BY ALL),
+got AS ({LINE_COUNT_REPORT})
+SELECT coalesce(r.log_server_name, g.log_server_name) AS log_server_name,
+       coalesce(r.log_type, g.log_type) AS log_type, coalesce(r.log_date, g.log_date) AS log_date,
+       r.reported, coalesce(g.line_cnt, 0) AS landed, r.reported - coalesce(g.line_cnt, 0) AS diff,
+       CASE WHEN r.reported IS NULL THEN 'unreported'
+            WHEN r.reported = coalesce(g.line_cnt, 0) THEN 'ok'
+            WHEN r.reported > coalesce(g.line_cnt, 0) THEN 'missing_lines' ELSE 'extra_lines' END AS status
+FROM rep r FULL JOIN got g ON r.log_server_name IS NOT DISTINCT FROM g.log_server_name
+  AND r.log_type IS NOT DISTINCT FROM g.log_type AND r.log_date IS NOT DISTINCT FROM g.log_date
+"""
+
+_TS = """CASE WHEN json_type(line, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+           AND regexp_full_match(json_extract_string(line, '$.timestamp'), '[0-9]+')
+         THEN coalesce(TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT), 0) ELSE 0 END"""
+
+INGEST_LOG_LINES = f"""
+SELECT host, path, line_no,
+       {', '.join(f"json_extract_string(line, '$.{k}') AS {k}" for k in
+                  ['account', 'appid', 'appversion', 'carrier', 'deviceid', 'devicetype', 'eventid', 'ip'])},
+       TRY_CAST(json_extract_string(line, '$.latitude') AS DOUBLE) AS latitude,
+       TRY_CAST(json_extract_string(line, '$.longitude') AS DOUBLE) AS longitude,
+       {', '.join(f"json_extract_string(line, '$.{k}') AS {k}" for k in ['nettype', 'osname', 'osversion'])},
+       TRY_CAST(json_extract(line, '$.properties') AS MAP(VARCHAR, VARCHAR)) AS properties,
+       {', '.join(f"json_extract_string(line, '$.{k}') AS {k}" for k in ['releasechannel', 'resolution', 'sessionid'])},
+       {_TS} AS "timestamp",
+       strftime(make_timestamp(({_TS}) * 1000), '%Y-%m-%d') AS dt
+FROM log_lines
+WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
 # skew-join splitting (one robot device or session may hold a large share of
@@ -67,3 +67,19 @@ def warehouse_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/") or os.sep
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage before it is reused.
+
+    With ``spark.checkpoint.dir`` set the rows are checkpointed into that
+    shared folder (they survive executor loss and the plan of later steps
+    stays small); without it they are persisted to memory and local disk, so
+    a lost block is recomputed from lineage.
+    """
+    spark = df.sparkSession
+    if _conf(spark, "spark.checkpoint.dir"):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
