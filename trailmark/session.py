@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Day partitions are yyyy-MM-dd strings; keep them strings when read back.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -31,7 +33,8 @@ def build_session(master: str | None = None, app_name: str = "trailmark",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.sources.partitionColumnTypeInference.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
     return spark
 
