@@ -323,7 +323,8 @@ def _attr(day: str, group: str = "dt") -> str:
     return _with(_ATTR.format(day=day, group=group))
 
 
-_ATTR_DAY = f"dt = {_busiest('attr_events')}"
+_ATTR_DAY = ("dt = (SELECT dt FROM attr_events WHERE event_id = 'e5' AND properties['p5'] = 'v2' "
+             "GROUP BY dt ORDER BY count(*) DESC, dt LIMIT 1)")
 
 ATTRIBUTE_CONVERSIONS = _attr(_ATTR_DAY) + (
     "SELECT model_id, guid, attr_event, attr_alg, attr_weight FROM credits")

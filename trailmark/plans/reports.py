@@ -18,7 +18,10 @@ from trailmark.plans.warehouse import page_view_wide
 from trailmark.schemas import RAW_COLUMNS
 from trailmark.sources.tables import read_table
 
-_PV = F.col("event_id") == F.lit("pageView")
+
+
+def _is_page_view() -> F.Column:
+    return F.col("event_id") == F.lit("pageView")
 
 
 def _page_views(c: str = "event_id") -> F.Column:
@@ -205,7 +208,7 @@ def top_k_per_day(counts: DataFrame, k: int, metric: str, key: str, rank_col: st
 
 def top_pages_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten most viewed pages of each day."""
-    w = washed(spark, root).where(_PV).select("dt", F.col("properties")["url"].alias("url"))
+    w = washed(spark, root).where(_is_page_view()).select("dt", F.col("properties")["url"].alias("url"))
     counts = w.where(F.col("url").isNotNull()).groupBy("dt", "url").agg(F.count(F.lit(1)).alias("views"))
     top = top_k_per_day(counts, 10, "views", "url")
     return top.select("dt", F.col("rank").cast("int").alias("rank"), "url", "views")
@@ -337,7 +340,7 @@ def approx_top_pages(spark: SparkSession, root: str, support: float = 0.001) ->
     counts (so every error bound holds with zero error); pages are kept
     from three quarters of the support threshold up.
     """
-    w = washed(spark, root).where(_PV).select(F.col("properties")["url"].alias("url"))
+    w = washed(spark, root).where(_is_page_view()).select(F.col("properties")["url"].alias("url"))
     counts = (w.where(F.col("url").isNotNull()).groupBy("url")
               .agg(F.count(F.lit(1)).alias("est_views"))).cache()
     total = counts.agg(F.sum("est_views")).first()[0] or 0

@@ -95,7 +95,11 @@ def _attr_events(spark: SparkSession, root: str, d: str | None) -> DataFrame:
 
 
 def _attr_day(spark: SparkSession, root: str, d: str | None) -> str:
-    return busiest_day(read_table(spark, root, "attr_events")) if d is None else d
+    """``d``, or by default the day with the most goal events (conversions)."""
+    if d is not None:
+        return d
+    goals = attribution.select_events(read_table(spark, root, "attr_events")).where(F.col("is_goal"))
+    return busiest_day(goals)
 
 
 def attribute_conversions(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
