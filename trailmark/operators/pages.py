@@ -82,23 +82,34 @@ def link_parents(numbered: DataFrame, session_col: str = "session_id",
             .drop("_found"))
 
 
-def _fold_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Reachability and descendant counts of one tree (positions ascending).
+_TREE_KEY = ["dt", "session_id", "tree_id"]
+_FOLD_SCHEMA = "dt string, session_id string, tree_id int, pos int, kept boolean, follow_pv int"
 
-    Parents always come earlier, so one forward pass marks the views whose
-    parent chain reaches the root and one backward pass adds each kept
-    view's subtree size to its parent.  Linear in the tree size.
+
+def _fold_sorted(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Reachability and descendant counts of whole trees, rows sorted by
+    (dt, session_id, tree_id, pos).
+
+    Parents always come earlier in their tree, so one forward pass marks the
+    views whose parent chain reaches the root and one backward pass adds
+    each kept view's subtree size to its parent.  Linear in the rows.
     """
-    pdf = pdf.sort_values("pos", kind="stable")
+    n = len(pdf)
     pos = pdf["pos"].to_numpy(dtype=np.int64)
     parent = pdf["parent_pos"].to_numpy(dtype="float64")
     root = pdf["is_root"].to_numpy(dtype=bool)
-    index = {int(p): i for i, p in enumerate(pos)}
-    n = len(pos)
+    keys = pdf[_TREE_KEY].astype(str).agg("\x1f".join, axis=1).to_numpy()
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.array([], dtype=np.int64)
+    bounds = np.r_[starts, n]
     par = np.full(n, -1, dtype=np.int64)
-    for i in range(n):
-        if not root[i] and not np.isnan(parent[i]):
-            par[i] = index.get(int(parent[i]), -1)
+    for s_, e_ in zip(bounds[:-1], bounds[1:]):
+        seg = pos[s_:e_]
+        want = parent[s_:e_]
+        has = ~root[s_:e_] & ~np.isnan(want)
+        idx = np.searchsorted(seg, np.nan_to_num(want, nan=-1).astype(np.int64))
+        ok = has & (idx < len(seg))
+        ok[ok] = seg[idx[ok]] == want[ok].astype(np.int64)
+        par[s_:e_][ok] = idx[ok] + s_
     kept = np.zeros(n, dtype=bool)
     for i in range(n):
         if root[i]:
@@ -109,28 +120,48 @@ def _fold_tree(pdf: pd.DataFrame) -> pd.DataFrame:
     for i in range(n - 1, -1, -1):
         if kept[i] and not root[i]:
             size[par[i]] += size[i] + 1
-    out = pdf.loc[:, ["dt", "session_id", "tree_id", "pos"]].copy()
+    out = pdf.loc[:, [*_TREE_KEY, "pos"]].copy()
     out["kept"] = kept
     out["follow_pv"] = size.astype(np.int32)
     return out
 
 
+def _fold_partitions(batches):
+    """Fold a partition's sorted Arrow batches; a tree cut by a batch
+    boundary is carried into the next batch, so memory is bounded by the
+    batch size plus one tree."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        last = pdf.iloc[-1]
+        tail = ((pdf["dt"] == last["dt"]) & (pdf["session_id"] == last["session_id"])
+                & (pdf["tree_id"] == last["tree_id"]))
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if len(done):
+            yield _fold_sorted(done.reset_index(drop=True))
+    if carry is not None and len(carry):
+        yield _fold_sorted(carry.reset_index(drop=True))
+
+
 def page_forest(views: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Each session's navigation forest: one row per kept view with
     ``pos``, ``tree_id``, ``parent_pos`` and ``follow_pv`` (kept views whose
     parent chain passes through it).
 
     Numbering and parent search are bucketed Spark scans; the reachability
-    and subtree-size folds run per tree as an Arrow-batched ``applyInPandas``
-    over four integer columns only.
+    and subtree-size folds run in one Arrow-batched ``mapInPandas`` pass over
+    partitions sorted by tree, shipping only the key and three small columns.
     """
     # The views feed several scans and joins; each stage is computed once.
     numbered = materialize(number_views(materialize(views)))
     linked = materialize(link_parents(numbered, keep_orphans=keep_orphans))
-    folded = (linked.select("dt", "session_id", "tree_id", "pos", "is_root", "parent_pos")
-              .groupBy("dt", "session_id", "tree_id")
-              .applyInPandas(_fold_tree, "dt string, session_id string, tree_id int, pos int, "
-                                         "kept boolean, follow_pv int"))
+    folded = (linked.select(*_TREE_KEY, "pos", "is_root", "parent_pos")
+              .repartition(*_TREE_KEY).sortWithinPartitions(*_TREE_KEY, "pos")
+              .mapInPandas(_fold_partitions, _FOLD_SCHEMA))
     kept = folded.where(F.col("kept")).select("dt", "session_id", "pos", "follow_pv")
     return (linked.join(kept, on=["dt", "session_id", "pos"], how="inner")
             .select("dt", "session_id", "pos", "ts", "url", "ref_url", "tree_id", "parent_pos",
