@@ -123,14 +123,16 @@ def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int =
     Each device starts labelled with itself; every round gives each account
     the least label of its devices and each device the least label of its
     accounts, then shortcuts a label to its own label.  Rounds stop when no
-    label changes; lineage is cut with ``checkpoint()`` each round.
+    label changes; lineage is cut each round (checkpointed into
+    ``spark.checkpoint.dir`` when set, else persisted).
     Returns device_id, component_id (least device id), devices, accounts.
     """
+    from trailmark.session import materialize
     e = edges.select("device_id", "account").distinct()
     labels = devices.select("device_id").distinct().withColumn("label", F.col("device_id"))
     if checkpoint:
-        e = e.checkpoint()
-        labels = labels.checkpoint()
+        e = materialize(e)
+        labels = materialize(labels)
     for _ in range(max_rounds):
         acc = (e.join(labels, on="device_id").groupBy("account").agg(F.min("label").alias("alabel")))
         via = (e.join(acc, on="account").groupBy("device_id").agg(F.min("alabel").alias("nlabel")))
@@ -142,7 +144,7 @@ def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int =
         step = (step.join(hop, on="nl", how="left")
                 .select("device_id", "label", F.least("nl", F.coalesce("nl2", "nl")).alias("new")))
         if checkpoint:
-            step = step.checkpoint()
+            step = materialize(step)
         changed = step.where(F.col("new") != F.col("label")).limit(1).count()
         labels = step.select("device_id", F.col("new").alias("label"))
         if not changed:

@@ -31,14 +31,17 @@ def page_views(detail: DataFrame) -> DataFrame:
 
 
 def number_views(views: DataFrame, session_col: str = "session_id") -> DataFrame:
-    """Add ``pos`` (from 1, by ts, url, ref_url with NULLs first), the root
+    """Add ``pos`` (from 1, by ts, url, ref_url with NULLs first, then guid), the root
     flag and ``tree_id`` (roots at or before the view).
 
     A root is the first view, a view without referrer or one whose referrer
     starts with ``http://``.  Both counters come from one bucketed scan.
     """
     base = F.col("ref_url").isNull() | F.col("ref_url").startswith("http://")
-    order = [F.col("ts").asc(), F.col("url").asc_nulls_first(), F.col("ref_url").asc_nulls_first()]
+    # guid last: views tied on (ts, url, ref_url) from different users get a
+    # fixed order instead of an arbitrary one.
+    order = [F.col("ts").asc(), F.col("url").asc_nulls_first(), F.col("ref_url").asc_nulls_first(),
+             F.col("guid").asc_nulls_first()]
     x = running(views.withColumn("_base", base), ["dt", session_col], time_bucket("ts", _HOUR_MS),
                 order, sums={"pos": F.lit(1), "_roots": F.col("_base").cast("int")}, firsts=True)
     return (x.withColumn("pos", F.col("pos").cast("int"))

@@ -209,7 +209,7 @@ views AS (
 ),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY dt, session_id
-                               ORDER BY ts, url NULLS FIRST, ref_url NULLS FIRST) AS pos
+                               ORDER BY ts, url NULLS FIRST, ref_url NULLS FIRST, guid NULLS FIRST) AS pos
   FROM views
 ),
 rooted AS (

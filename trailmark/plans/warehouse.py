@@ -188,8 +188,6 @@ def assign_temp_ids(spark: SparkSession, root: str, d: str | None = None) -> Dat
 
 def device_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     """Devices linked through shared accounts, grouped into clusters."""
-    from trailmark.session import checkpoint_root
-    checkpoint_root(spark)
     edges, devices = identity.identity_edges(read_table(spark, root, "device_bindings"),
                                              washed(spark, root, None))
     return identity.identity_components(edges, devices)
