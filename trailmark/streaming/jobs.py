@@ -246,3 +246,44 @@ def read_sessions(spark: SparkSession, store: str, gap_ms: int = 1_800_000) -> D
         F.timestamp_millis(F.max("ts")).alias("session_end"),
         F.sum("events").cast("long").alias("events"))
         .drop("new_session_id"))
+
+
+# --- continuously maintained detail table ---------------------------------
+
+def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehouse: str,
+                          checkpoint: str, available_now: bool = True,
+                          files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the user-identified detail table current as log files land.
+
+    Each micro-batch parses its lines into the stored raw table (partitioned
+    by event day, the batch overwriting its own rows on a retry), then
+    rebuilds the stored chain (wash, split, locate, identity) for exactly the
+    days the batch touched.  Session splits and identity depend on a whole
+    day, so a touched day is recomputed from all its stored raw rows rather
+    than patched; untouched days are left alone.
+    """
+    import os
+
+    from trailmark.plans.daily import build_from_raw
+    lines = landed_lines(spark, landing, files_per_trigger)
+    raw_path = os.path.join(warehouse, "raw_from_lines")
+    rejects = os.path.join(warehouse, "line_rejects")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        parsed = logs.parse_lines(batch)
+        rows = logs.raw_events(parsed, ["host", "path", "line_no"]).drop("host", "path", "line_no")
+        batch_overwrite(rejects)(parsed.where(~F.col("_is_object"))
+                                 .select("host", "path", "line_no", "line"), batch_id)
+        s.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").partitionBy("batch_id", "dt").parquet(raw_path))
+        days = [r[0] for r in s.read.parquet(raw_path).where(F.col("batch_id") == batch_id)
+                .select("dt").distinct().collect()]
+        if not days:
+            return
+        stored = (s.read.schema(rows.schema.add("batch_id", "long")).parquet(raw_path)
+                  .where(F.col("dt").isin(days)).drop("batch_id"))
+        build_from_raw(s, stored, root, warehouse, None).count()
+
+    return _start(lines, write, checkpoint, available_now, "maintain_daily_detail")
