@@ -244,3 +244,67 @@ def test_lower_median_is_exact(spark):
     for d in got:
         vals = sorted(v for k, v in rows if k == d)
         assert got[d] == vals[-(-len(vals) // 2) - 1]
+
+
+def test_tree_fold_matches_recursive_walk():
+    """The vectorised reachability and descendant fold equals a direct walk
+    of each tree, including self-parents, missing parents and deep chains."""
+    import numpy as np
+    import pandas as pd
+
+    from trailmark.operators.pages import _fold_sorted
+
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        rows = []
+        for t in range(int(rng.integers(0, 5))):
+            poss = np.sort(rng.choice(np.arange(1, 120), size=int(rng.integers(1, 30)), replace=False))
+            for j, p in enumerate(poss):
+                r = rng.random()
+                if j == 0 or r < 0.1:
+                    rows.append(("d1", "s", t, int(p), True, np.nan))
+                elif r < 0.2:
+                    rows.append(("d1", "s", t, int(p), False, np.nan))
+                elif r < 0.3:
+                    rows.append(("d1", "s", t, int(p), False, float(rng.integers(0, 150))))
+                elif r < 0.35:
+                    rows.append(("d1", "s", t, int(p), False, float(p)))
+                else:
+                    rows.append(("d1", "s", t, int(p), False, float(poss[rng.integers(0, j)])))
+        pdf = pd.DataFrame(rows, columns=["dt", "session_id", "tree_id", "pos", "is_root", "parent_pos"])
+        got = _fold_sorted(pdf)
+
+        def parent_of(i):
+            r = pdf.iloc[i]
+            if r["is_root"] or np.isnan(r["parent_pos"]):
+                return None
+            m = pdf[(pdf["tree_id"] == r["tree_id"]) & (pdf["pos"] == int(r["parent_pos"]))]
+            return int(m.index[0]) if len(m) and int(r["parent_pos"]) < r["pos"] else None
+
+        parents = [parent_of(i) for i in range(len(pdf))]
+
+        def kept(i):
+            while not pdf.iloc[i]["is_root"]:
+                if parents[i] is None:
+                    return False
+                i = parents[i]
+            return True
+
+        want_kept = [kept(i) for i in range(len(pdf))]
+        want_size = [0] * len(pdf)
+        for i in range(len(pdf)):
+            if want_kept[i]:
+                j = parents[i]
+                while j is not None:
+                    want_size[j] += 1
+                    j = parents[j]
+        assert got["kept"].tolist() == want_kept
+        assert got["follow_pv"].tolist() == want_size
+
+    n = 50_000
+    chain = pd.DataFrame({"dt": "d1", "session_id": "s", "tree_id": 1, "pos": np.arange(1, n + 1),
+                          "is_root": np.r_[True, np.zeros(n - 1, bool)],
+                          "parent_pos": np.r_[np.nan, np.arange(1, n)].astype(float)})
+    out = _fold_sorted(chain)
+    assert out["follow_pv"].tolist() == list(range(n - 1, -1, -1))
+    assert out["kept"].all()

@@ -115,7 +115,7 @@ def new_temp_ids(spark: SparkSession, washed: DataFrame, tmpids: DataFrame) -> D
     return spark.createDataFrame(numbered, "device_id string, user_id bigint")
 
 
-def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int = 64,
+def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int | None = None,
                         checkpoint: bool = True) -> DataFrame:
     """Connected components of the device-account graph.
 
@@ -123,7 +123,8 @@ def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int =
     Each device starts labelled with itself; every round gives each account
     the least label of its devices and each device the least label of its
     accounts, then shortcuts a label to its own label.  Rounds stop when no
-    label changes; lineage is cut each round (checkpointed into
+    label changes (``max_rounds``, when given, raises instead of returning
+    unconverged labels); lineage is cut each round (checkpointed into
     ``spark.checkpoint.dir`` when set, else persisted).
     Returns device_id, component_id (least device id), devices, accounts.
     """
@@ -133,7 +134,11 @@ def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int =
     if checkpoint:
         e = materialize(e)
         labels = materialize(labels)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+        rounds += 1
         acc = (e.join(labels, on="device_id").groupBy("account").agg(F.min("label").alias("alabel")))
         via = (e.join(acc, on="account").groupBy("device_id").agg(F.min("alabel").alias("nlabel")))
         step = (labels.join(via, on="device_id", how="left")

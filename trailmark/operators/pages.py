@@ -93,39 +93,51 @@ def _fold_sorted(pdf: pd.DataFrame) -> pd.DataFrame:
     """Reachability and descendant counts of whole trees, rows sorted by
     (dt, session_id, tree_id, pos).
 
-    Parents always come earlier in their tree, so one forward pass marks the
-    views whose parent chain reaches the root and one backward pass adds
-    each kept view's subtree size to its parent.  Linear in the rows.
+    Parents always come earlier in their tree.  A view is kept when its
+    parent chain ends at a root; the chain tops come from pointer jumping.
+    Descendant counts are the sum over d >= 1 of pushing a one from every
+    kept view d steps up its chain, evaluated as (I + P)(I + P^2)(I + P^4)...
+    applied to P.1 with P the push to the parent.  Both are whole-array numpy
+    steps, logarithmic in the tree depth, with no per-row Python.
     """
     n = len(pdf)
     pos = pdf["pos"].to_numpy(dtype=np.int64)
-    parent = pdf["parent_pos"].to_numpy(dtype="float64")
     root = pdf["is_root"].to_numpy(dtype=bool)
-    keys = pdf[_TREE_KEY].astype(str).agg("\x1f".join, axis=1).to_numpy()
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.array([], dtype=np.int64)
-    bounds = np.r_[starts, n]
-    par = np.full(n, -1, dtype=np.int64)
-    for s_, e_ in zip(bounds[:-1], bounds[1:]):
-        seg = pos[s_:e_]
-        want = parent[s_:e_]
-        has = ~root[s_:e_] & ~np.isnan(want)
-        idx = np.searchsorted(seg, np.nan_to_num(want, nan=-1).astype(np.int64))
-        ok = has & (idx < len(seg))
-        ok[ok] = seg[idx[ok]] == want[ok].astype(np.int64)
-        par[s_:e_][ok] = idx[ok] + s_
-    kept = np.zeros(n, dtype=bool)
-    for i in range(n):
-        if root[i]:
-            kept[i] = True
-        elif 0 <= par[i] < i:
-            kept[i] = kept[par[i]]
-    size = np.zeros(n, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        if kept[i] and not root[i]:
-            size[par[i]] += size[i] + 1
+    want = pdf["parent_pos"].to_numpy(dtype="float64")
+    # Rows are sorted by tree, so a tree starts wherever a key column changes.
+    start = np.zeros(n, dtype=bool)
+    if n:
+        start[0] = True
+    for c in _TREE_KEY:
+        v = pdf[c].to_numpy()
+        start[1:] |= v[1:] != v[:-1]
+    tree = np.cumsum(start) - 1
+    # (tree, pos) as one ascending integer key; parents are found by binary search.
+    key = tree * (1 << 32) + pos
+    has = ~root & ~np.isnan(want)
+    pkey = tree * (1 << 32) + np.nan_to_num(want, nan=-1).astype(np.int64)
+    idx = np.minimum(np.searchsorted(key, pkey), max(n - 1, 0))
+    rows = np.arange(n)
+    ok = has & (key[idx] == pkey) & (idx < rows)
+    par = np.where(ok, idx, -1)
+    top = np.where(ok, par, rows)
+    while True:
+        nxt = top[top]
+        if np.array_equal(nxt, top):
+            break
+        top = nxt
+    kept = root[top]
+    jump = np.where(ok & kept, par, -1)
+    size = np.bincount(jump[jump >= 0], minlength=n).astype(np.float64)
+    while True:
+        live = jump >= 0
+        if not live.any():
+            break
+        size = size + np.bincount(jump[live], weights=size[live], minlength=n)
+        jump = np.where(live, jump[np.where(live, jump, 0)], -1)
     out = pdf.loc[:, [*_TREE_KEY, "pos"]].copy()
     out["kept"] = kept
-    out["follow_pv"] = size.astype(np.int32)
+    out["follow_pv"] = np.rint(size).astype(np.int32)
     return out
 
 
