@@ -78,7 +78,7 @@ def ip_prefix_ranges(ip_ranges: DataFrame, prefix_bits: int = 16) -> DataFrame:
 
 
 def locate_ips(df: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip",
-               max_broadcast_rows: int = 5_000_000) -> DataFrame:
+               max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Left range lookup: add ``ip_value``, ``matched``, ``ip_province``, ``ip_city``.
 
     Never adds rows.  The exploded range table is broadcast when its checked
@@ -99,7 +99,7 @@ def locate_ips(df: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip",
 
 
 def enrich_location(split: DataFrame, dictionary: DataFrame, ip_ranges: DataFrame,
-                    max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                    max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Add province, city and region: GPS cell first, IP range otherwise.
 
     GPS applies when the coordinates are valid and their cell is in the
