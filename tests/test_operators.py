@@ -308,3 +308,23 @@ def test_tree_fold_matches_recursive_walk():
     out = _fold_sorted(chain)
     assert out["follow_pv"].tolist() == list(range(n - 1, -1, -1))
     assert out["kept"].all()
+
+
+def test_new_temp_ids_number_across_many_partitions(spark):
+    rnd = random.Random(5)
+    devices = sorted({f"dev{rnd.randrange(10_000):05d}" for _ in range(3_000)} | {"Ä-device", "a", "B"})
+    washed = spark.createDataFrame([(d,) for d in devices for _ in range(2)], "device_id string")
+    known = devices[::7]
+    tmpids = spark.createDataFrame([(d, 100 + i) for i, d in enumerate(known)], "device_id string, user_id bigint")
+    conf = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        got = identity.new_temp_ids(spark, washed.repartition(5), tmpids).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", conf)
+    start = 100 + len(known) - 1
+    fresh = sorted(set(devices) - set(known), key=lambda s: s.encode("utf-8"))
+    assert sorted((r["device_id"], r["user_id"]) for r in got) == sorted(
+        (d, start + i + 1) for i, d in enumerate(fresh))

@@ -3,7 +3,7 @@ temporary ids, turned into one global user id (``guid``) per event."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.text import has_non_space, has_text
@@ -104,15 +104,26 @@ def new_temp_ids(spark: SparkSession, washed: DataFrame, tmpids: DataFrame) -> D
 
     New devices are sorted by id in code-point order and numbered m+1, m+2,
     ... where m is the largest existing id.  The sort is a distributed range
-    sort and the dense numbering uses per-partition counts (``zipWithIndex``),
-    so no single task sees all devices.
+    sort whose result is stored once; each row's number is its partition's
+    offset (from a per-partition row count, one small row per partition)
+    plus its place inside the partition (``monotonically_increasing_id``),
+    so no single task sees all devices and nothing is shuffled twice.
     """
+    from trailmark.session import materialize
     m = tmpids.agg(F.max("user_id")).first()[0] or 0
-    fresh = (washed.select("device_id").distinct()
-             .join(tmpids.select("device_id"), on="device_id", how="left_anti")
-             .orderBy("device_id"))
-    numbered = fresh.rdd.zipWithIndex().map(lambda r: (r[0][0], int(m) + r[1] + 1))
-    return spark.createDataFrame(numbered, "device_id string, user_id bigint")
+    fresh = materialize(washed.select("device_id").distinct()
+                        .join(tmpids.select("device_id"), on="device_id", how="left_anti")
+                        .orderBy("device_id"))
+    x = fresh.select("device_id", F.spark_partition_id().alias("_part"),
+                     F.monotonically_increasing_id().alias("_mid"))
+    counts = x.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so a single ordered window over them is cheap.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (x.join(F.broadcast(offsets), on="_part")
+            .select("device_id",
+                    (F.lit(int(m)).cast("long") + F.col("_before") + inside + F.lit(1)).alias("user_id")))
 
 
 def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int | None = None,
