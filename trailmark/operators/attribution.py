@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.operators.scan import running, time_bucket
+from trailmark.operators.scan import SCAN_BUCKET_MS, running, time_bucket
 
 # Model labels: first touch, last touch, linear, time (position) decay.
 FIRST_TOUCH = "首次触点归因"
@@ -18,7 +18,6 @@ DEFAULT_GOAL = "e5"
 DEFAULT_GOAL_PROPS = {"p5": "v2"}
 DEFAULT_TOUCHES = ("e1", "e2", "e4")
 
-_HOUR_MS = 3_600_000
 
 
 def select_events(events: DataFrame, goal: str = DEFAULT_GOAL,
@@ -49,12 +48,12 @@ def conversion_touches(selected: DataFrame, group: list[str] | None = None) -> D
     """
     keys = group or ["guid", "dt"]
     order = [F.col("ts").asc(), F.col("is_goal").asc(), F.col("event_id").asc()]
-    x = running(selected, keys, time_bucket("ts", _HOUR_MS), order,
+    x = running(selected, keys, time_bucket("ts", SCAN_BUCKET_MS), order,
                 sums={"_goals": F.col("is_goal").cast("int")}, totals=True)
     touches = (x.where(~F.col("is_goal") & (F.col("_goals") < F.col("_goals_total")))
                .withColumn("path", F.col("_goals").cast("long")))
     pkeys = [*keys, "path"]
-    y = running(touches, pkeys, time_bucket("ts", _HOUR_MS),
+    y = running(touches, pkeys, time_bucket("ts", SCAN_BUCKET_MS),
                 [F.col("ts").asc(), F.col("event_id").asc()],
                 sums={"i": F.lit(1)}, totals=True)
     return (y.withColumnRenamed("i_total", "n")
@@ -104,7 +103,7 @@ def goal_times(selected: DataFrame, group: list[str] | None = None) -> DataFrame
     """Per group and goal index ``path`` (goals before it), the goal's ts."""
     keys = group or ["guid", "dt"]
     order = [F.col("ts").asc(), F.col("is_goal").asc(), F.col("event_id").asc()]
-    x = running(selected, keys, time_bucket("ts", _HOUR_MS), order,
+    x = running(selected, keys, time_bucket("ts", SCAN_BUCKET_MS), order,
                 sums={"_goals": F.col("is_goal").cast("int")})
     return (x.where(F.col("is_goal"))
             .select(*keys, (F.col("_goals") - 1).cast("long").alias("path"),

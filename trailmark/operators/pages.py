@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.operators.scan import running, time_bucket
+from trailmark.operators.scan import SCAN_BUCKET_MS, running, time_bucket
 from trailmark.session import materialize
 
 # Referrer labels: direct visit, internal jump, external link.
@@ -18,7 +18,6 @@ EXTERNAL = "外链访问"
 # Search-engine hosts whose referrals are labelled with the host itself.
 SEARCH_HOSTS = ("search.example.com", "find.example.net", "www.seekr.example", "so.example.org")
 
-_HOUR_MS = 3_600_000
 _POS_BUCKET = 1 << 16
 
 
@@ -42,7 +41,7 @@ def number_views(views: DataFrame, session_col: str = "session_id") -> DataFrame
     # fixed order instead of an arbitrary one.
     order = [F.col("ts").asc(), F.col("url").asc_nulls_first(), F.col("ref_url").asc_nulls_first(),
              F.col("guid").asc_nulls_first()]
-    x = running(views.withColumn("_base", base), ["dt", session_col], time_bucket("ts", _HOUR_MS),
+    x = running(views.withColumn("_base", base), ["dt", session_col], time_bucket("ts", SCAN_BUCKET_MS),
                 order, sums={"pos": F.lit(1), "_roots": F.col("_base").cast("int")}, firsts=True)
     return (x.withColumn("pos", F.col("pos").cast("int"))
             .withColumn("is_root", F.col("_base") | (F.col("pos") == 1))
@@ -202,7 +201,7 @@ def page_view_wide(forest: DataFrame, session_ends: DataFrame, daily_users: Data
     no hot key, instead of a ``lead`` over a whole session.  Dwell time is the
     next view's ts minus ts, or the session end for the last view.
     """
-    ranked = materialize(running(materialize(forest), ["dt", "session_id"], time_bucket("ts", _HOUR_MS),
+    ranked = materialize(running(materialize(forest), ["dt", "session_id"], time_bucket("ts", SCAN_BUCKET_MS),
                                  [F.col("pos").asc()], sums={"_rank": F.lit(1)}))
     nxt = ranked.select("dt", "session_id", (F.col("_rank") - 1).alias("_rank"),
                         F.col("ts").alias("_next_ts"))

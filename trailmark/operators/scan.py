@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 BUCKET = "_scan_bucket"
 
+# Default bucket width of the time-ordered scans over sessions and users: one
+# minute, so a group holding a large share of all rows is cut into up to
+# 1,440 window partitions per day, while the per-bucket summary (a few longs
+# per group and minute) stays far narrower than the rows.
+SCAN_BUCKET_MS = 60_000
+
 
 def time_bucket(ts: str | Column, width_ms: int) -> Column:
     """Bucket number of an epoch-millisecond time, ``floor(ts / width)``."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmark.operators.scan import BUCKET, time_bucket
+from trailmark.operators.scan import BUCKET, SCAN_BUCKET_MS, time_bucket
 
 SESSION_GAP_MS = 1_800_000
 
 
 def split_sessions(washed: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                   session_col: str = "session_id", bucket_ms: int = 3_600_000) -> DataFrame:
+                   session_col: str = "session_id", bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Add ``new_session_id`` = ``session_id-N`` to each washed row.
 
     Within one (dt, session_id), a distinct ts value whose nearest smaller ts
@@ -19,7 +19,7 @@ def split_sessions(washed: DataFrame, gap_ms: int = SESSION_GAP_MS,
     points at or before the row, so the first segment is ``-0``, a gap of
     exactly ``gap_ms`` does not split and equal ts values share the id.
 
-    The scan runs per (dt, session, hour bucket); the last ts of the previous
+    The scan runs per (dt, session, minute bucket); the last ts of the previous
     non-empty bucket and the split counts of earlier buckets come from a small
     per-bucket summary, so one long-running session never lands in a single
     window partition.
