@@ -138,3 +138,13 @@ def test_user_segments_cover_every_user(spark, root):
     users = warehouse.resolve_identity(spark, root).select("guid").distinct().count()
     assert seg.count() == users == seg.select("guid").distinct().count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_page_forest_distributed_fold_equals_in_task_fold(spark, root):
+    """Folding every tree of more than two views by distributed rounds gives
+    the same forest as folding whole trees inside tasks."""
+    from tests.conftest import spark_rows
+    from trailmark.operators import pages
+    from trailmark.plans.common import detail
+    views = pages.page_views(detail(spark, root))
+    assert spark_rows(pages.page_forest(views)) == spark_rows(pages.page_forest(views, max_tree_rows=2))

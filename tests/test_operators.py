@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from trailmark.functions.geohash import GEOHASH_ALPHABET, valid_position, with_geohash
@@ -128,12 +130,13 @@ def _views(spark, session, pairs, ts0=1):
     return rows
 
 
-def _forest(spark, rows):
+def _forest(spark, rows, max_tree_rows=pages.MAX_TREE_ROWS):
     df = spark.createDataFrame(rows, "dt string, session_id string, guid bigint, ts bigint, url string, ref_url string")
-    return {(r["session_id"], r["pos"]): r for r in pages.page_forest(df).collect()}
+    return {(r["session_id"], r["pos"]): r for r in pages.page_forest(df, max_tree_rows=max_tree_rows).collect()}
 
 
-def test_page_forest_worked_cases(spark):
+@pytest.mark.parametrize("max_tree_rows", [pages.MAX_TREE_ROWS, 0], ids=["in-task", "distributed"])
+def test_page_forest_worked_cases(spark, max_tree_rows):
     nine = [("/a", None), ("/b", "/a"), ("/c", "/b"), ("/x", "/b"),
             ("/d", "http://www.baidu.com/search?kkk=yyy"), ("/e", "/d"), ("/f", "/d"), ("/w", "/f"), ("/m", "/f")]
     revisit = [("/a", None), ("/b", "/a"), ("/c", "/a"), ("/d", "/b"), ("/a", "/b"), ("/e", "/a")]
@@ -142,7 +145,7 @@ def test_page_forest_worked_cases(spark):
     reload = [("/a", None), ("/b", "/a"), ("/b", "/b"), ("/c", "/b"), ("/d", "/a")]
     rows = (_views(spark, "nine", nine) + _views(spark, "revisit", revisit) + _views(spark, "unknown", unknown)
             + _views(spark, "https", https) + _views(spark, "reload", reload))
-    f = _forest(spark, rows)
+    f = _forest(spark, rows, max_tree_rows)
 
     def counts(session, n):
         return [f[(session, p)]["follow_pv"] if (session, p) in f else None for p in range(1, n + 1)]

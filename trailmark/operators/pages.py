@@ -161,21 +161,87 @@ def _fold_partitions(batches):
         yield _fold_sorted(carry.reset_index(drop=True))
 
 
-def page_forest(views: DataFrame, keep_orphans: bool = False) -> DataFrame:
+# Trees with more views than this are folded by distributed rounds instead
+# of inside one pandas task, so a single giant tree never has to fit one task.
+MAX_TREE_ROWS = 1_000_000
+
+
+def _fold_distributed(linked: DataFrame) -> DataFrame:
+    """The same reachability and descendant fold as ``_fold_sorted``, as
+    Spark joins and aggregations over (tree, pos) keys.
+
+    Pointer jumping finds each view's chain top (kept when it is a root);
+    descendant counts apply (I + P)(I + P^2)(I + P^4)... to P.1, one round
+    per doubling, so the number of rounds is logarithmic in the depth.  Each
+    round's result is stored before the next, keeping plans short.
+    """
+    key = list(_TREE_KEY)
+    v = linked.select(*key, "pos", "is_root", "parent_pos")
+    targets = v.select(*key, F.col("pos").alias("parent_pos"), F.lit(True).alias("_exists"))
+    nodes = (v.join(targets, on=[*key, "parent_pos"], how="left")
+             .select(*key, "pos", "is_root",
+                     F.when(~F.col("is_root") & F.col("_exists") & (F.col("parent_pos") < F.col("pos")),
+                            F.col("parent_pos")).alias("par")))
+    nodes = materialize(nodes)
+
+    def follow(df: DataFrame, ptr: str) -> DataFrame:
+        # Replace each pointer by the pointer of the view it points to.
+        hop = df.select(*key, F.col("pos").alias(ptr), F.col(ptr).alias("_next"))
+        return (df.join(hop, on=[*key, ptr], how="left")
+                .withColumn(ptr, F.col("_next")).drop("_next"))
+
+    top = nodes.select(*key, "pos", F.coalesce(F.col("par"), F.col("pos")).alias("top"))
+    while True:
+        hop = top.select(*key, F.col("pos").alias("top"), F.col("top").alias("_next"))
+        step = materialize(top.join(hop, on=[*key, "top"], how="left")
+                           .select(*key, "pos", "top", F.coalesce("_next", "top").alias("_next")))
+        if step.where(F.col("_next") != F.col("top")).limit(1).count() == 0:
+            break
+        top = step.select(*key, "pos", F.col("_next").alias("top"))
+    roots = nodes.select(*key, F.col("pos").alias("top"), F.col("is_root").alias("kept"))
+    state = (top.join(roots, on=[*key, "top"], how="left").drop("top")
+             .join(nodes, on=[*key, "pos"], how="inner"))
+    state = state.select(*key, "pos", "kept",
+                         F.when(F.col("kept"), F.col("par")).alias("jump"))
+    children = (state.where(F.col("jump").isNotNull())
+                .groupBy(*key, F.col("jump").alias("pos")).agg(F.count(F.lit(1)).alias("_c")))
+    state = materialize(state.join(children, on=[*key, "pos"], how="left")
+                        .withColumn("size", F.coalesce(F.col("_c"), F.lit(0))).drop("_c"))
+    while state.where(F.col("jump").isNotNull()).limit(1).count():
+        pushed = (state.where(F.col("jump").isNotNull())
+                  .groupBy(*key, F.col("jump").alias("pos")).agg(F.sum("size").alias("_add")))
+        grown = (state.join(pushed, on=[*key, "pos"], how="left")
+                 .withColumn("size", F.col("size") + F.coalesce(F.col("_add"), F.lit(0))).drop("_add"))
+        state = materialize(follow(grown, "jump"))
+    return state.select(*key, "pos", "kept", F.col("size").cast("int").alias("follow_pv"))
+
+
+def page_forest(views: DataFrame, keep_orphans: bool = False,
+                max_tree_rows: int = MAX_TREE_ROWS) -> DataFrame:
     """Each session's navigation forest: one row per kept view with
     ``pos``, ``tree_id``, ``parent_pos`` and ``follow_pv`` (kept views whose
     parent chain passes through it).
 
-    Numbering and parent search are bucketed Spark scans; the reachability
-    and subtree-size folds run in one Arrow-batched ``mapInPandas`` pass over
-    partitions sorted by tree, shipping only the key and three small columns.
+    Numbering and parent search are bucketed Spark scans.  The reachability
+    and subtree-size folds of ordinary trees run in one Arrow-batched
+    ``mapInPandas`` pass over partitions sorted by tree, shipping only the key
+    and three small columns; trees with more than ``max_tree_rows`` views are
+    folded by distributed rounds, so no tree has to fit in one task.
     """
+    from trailmark.operators.joins import sized_broadcast
     # The views feed several scans and joins; each stage is computed once.
     numbered = materialize(number_views(materialize(views)))
     linked = materialize(link_parents(numbered, keep_orphans=keep_orphans))
-    folded = (linked.select(*_TREE_KEY, "pos", "is_root", "parent_pos")
+    slim = linked.select(*_TREE_KEY, "pos", "is_root", "parent_pos")
+    # At most rows / max_tree_rows trees qualify; the list is size-checked
+    # before it is broadcast.
+    big = sized_broadcast(slim.groupBy(*_TREE_KEY).count()
+                          .where(F.col("count") > F.lit(max_tree_rows)).select(*_TREE_KEY), 1_000_000)
+    folded = (slim.join(big, on=_TREE_KEY, how="left_anti")
               .repartition(*_TREE_KEY).sortWithinPartitions(*_TREE_KEY, "pos")
               .mapInPandas(_fold_partitions, _FOLD_SCHEMA))
+    if big.limit(1).count():
+        folded = folded.unionByName(_fold_distributed(slim.join(big, on=_TREE_KEY, how="left_semi")))
     kept = folded.where(F.col("kept")).select("dt", "session_id", "pos", "follow_pv")
     return (linked.join(kept, on=["dt", "session_id", "pos"], how="inner")
             .select("dt", "session_id", "pos", "ts", "url", "ref_url", "tree_id", "parent_pos",
