@@ -8,10 +8,11 @@ Steps whose result has no ``dt`` column default to the busiest day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.operators import attribution, clean, geo, identity, pages, sessions
+from trailmark.operators.scan import SCAN_BUCKET_MS, running, time_bucket
 from trailmark.plans.common import (busiest_day, detail, geo_dictionary, located, raw_log,
                                     resolved, split, washed)
 from trailmark.schemas import (DETAIL_COLUMNS, LOCATED_COLUMNS, SPLIT_COLUMNS,
@@ -132,8 +133,12 @@ def _paths(spark: SparkSession, root: str, d: str | None) -> DataFrame:
     touches = attribution.conversion_touches(sel)
     goals = attribution.goal_times(sel)
     p = attribution.conversion_paths(touches, goals)
-    w = Window.partitionBy("guid", "dt").orderBy("path")
-    return p.select("guid", F.row_number().over(w).cast("int").alias("path_no"), "touches",
+    # Non-empty paths are numbered by a bucketed running count in goal order
+    # (goal times rise with the path index), so a user with very many
+    # conversions is not ranked inside one window partition.
+    p = running(p, ["guid", "dt"], time_bucket("goal_ts", SCAN_BUCKET_MS), [F.col("path").asc()],
+                sums={"path_no": F.lit(1)})
+    return p.select("guid", F.col("path_no").cast("int").alias("path_no"), "touches",
                     F.col("n").cast("int").alias("n"), "goal_ts", "dt")
 
 
