@@ -28,16 +28,21 @@ def geo_dictionary_table(spark: SparkSession, root: str, warehouse: str) -> Data
 
 
 def build_from_raw(spark: SparkSession, raw: DataFrame, root: str, warehouse: str,
-                   d: str | None) -> DataFrame:
+                   d: str | None, days: list[str] | None = None) -> DataFrame:
     """Run wash, split, locate and identity over raw rows, storing each stage.
 
     Every stage is written with dynamic partition overwrite, so only the day
     partitions present are replaced and a rerun leaves one copy; each stage
     is read back from its table, which also cuts the lineage between stages.
+    ``days``, when given, names the days ``raw`` holds, so only those
+    partitions are read back (and only their bindings are read) instead of
+    every stored day.
     """
+    keep = day_filter(d) if days is None else F.col("dt").isin(*days)
+
     def store(df: DataFrame, table: str) -> DataFrame:
         write_days(df, _path(warehouse, table))
-        return spark.read.schema(df.schema).parquet(_path(warehouse, table)).where(day_filter(d))
+        return spark.read.schema(df.schema).parquet(_path(warehouse, table)).where(keep)
 
     store(clean.wash_rejects(raw), "wash_rejects")
     washed = store(clean.wash(raw).select(*WASHED_COLUMNS), "washed")
@@ -45,7 +50,7 @@ def build_from_raw(spark: SparkSession, raw: DataFrame, root: str, warehouse: st
     dictionary = geo_dictionary_table(spark, root, warehouse)
     located = store(geo.enrich_location(split, dictionary, read_table(spark, root, "ip_ranges"))
                     .select(*LOCATED_COLUMNS), "located")
-    bindings = read_table(spark, root, "device_bindings").where(day_filter(d))
+    bindings = read_table(spark, root, "device_bindings").where(keep)
     resolved = identity.resolve_with_reasons(located, bindings, read_table(spark, root, "user_registry"),
                                              read_table(spark, root, "device_tmpids"))
     resolved = resolved.cache()
