@@ -331,3 +331,12 @@ def test_new_temp_ids_number_across_many_partitions(spark):
     fresh = sorted(set(devices) - set(known), key=lambda s: s.encode("utf-8"))
     assert sorted((r["device_id"], r["user_id"]) for r in got) == sorted(
         (d, start + i + 1) for i, d in enumerate(fresh))
+
+
+def test_training_cutoff_is_first_day_reaching_the_share(spark):
+    from trailmark.plans.analytics import training_cutoff
+    rows = [("2026-03-01",)] * 5 + [("2026-03-02",)] * 3 + [("2026-03-04",)] * 2
+    df = spark.createDataFrame(rows, "dt string")
+    assert training_cutoff(df, 0.7) == "2026-03-02"
+    assert training_cutoff(df, 0.5) == "2026-03-01"
+    assert training_cutoff(df, 1.0) == "2026-03-04"
