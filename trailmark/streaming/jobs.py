@@ -123,7 +123,7 @@ def topic_to_table(records: DataFrame, table: str, rejected: str, checkpoint: st
     """Insert the extracted fields of each record once, keyed by its
     (topic, partition, offset); unparseable records are counted per batch."""
     keys = ["topic", "partition", "offset"]
-    insert = keyed_insert(table, keys)
+    insert = keyed_insert(table, keys, floor_col="offset")
     count_bad = batch_overwrite(rejected)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -142,8 +142,8 @@ def uppercase_topic(records: DataFrame, dest: str, checkpoint: str,
     out = records.select(F.col("partition").alias("source_partition"),
                          F.col("offset").alias("source_offset"),
                          F.lit(None).cast("string").alias("key"), F.upper("value").alias("value"))
-    return _start(out, keyed_insert(dest, ["source_partition", "source_offset"]), checkpoint,
-                  available_now, "uppercase_topic")
+    insert = keyed_insert(dest, ["source_partition", "source_offset"], floor_col="source_offset")
+    return _start(out, insert, checkpoint, available_now, "uppercase_topic")
 
 
 def track_offsets(records: DataFrame, offsets: str, checkpoint: str,
@@ -171,8 +171,8 @@ def topic_event_counts(records: DataFrame, store: str, checkpoint: str,
     ex = extract_topic_events(records).where(F.col("parsed"))
     win = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("record_ts")) / 600) * 600)
     out = ex.select("topic", "partition", "offset", "eventid", "deviceid", win.alias("window_start"))
-    return _start(out, keyed_insert(store, ["topic", "partition", "offset"]), checkpoint,
-                  available_now, "topic_event_counts")
+    insert = keyed_insert(store, ["topic", "partition", "offset"], floor_col="offset")
+    return _start(out, insert, checkpoint, available_now, "topic_event_counts")
 
 
 def read_topic_event_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -44,20 +44,28 @@ def batch_overwrite(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def keyed_insert(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def keyed_insert(path: str, keys: list[str],
+                 floor_col: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch function inserting rows whose ``keys`` are not yet stored.
 
     Copies inside the batch are collapsed; keys stored by other batches are
     removed with an anti-join.  The batch's own earlier attempt is ignored,
-    so a re-run batch writes the same rows again.
+    so a re-run batch writes the same rows again.  ``floor_col`` names a key
+    column (such as a record offset) whose stored copy equals the batch's
+    value: only stored keys at or above the batch's smallest value can match,
+    so that bound is pushed into the scan of the stored keys and older files
+    and row groups are skipped, with the same result.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         fresh = df.dropDuplicates(keys)
         if _exists(spark, path):
-            stored = (spark.read.parquet(path).where(F.col("batch_id") != F.lit(batch_id))
-                      .select(*keys))
-            fresh = fresh.join(stored, on=keys, how="left_anti")
+            stored = spark.read.parquet(path).where(F.col("batch_id") != F.lit(batch_id))
+            if floor_col is not None:
+                low = df.agg(F.min(floor_col)).first()[0]
+                if low is not None:
+                    stored = stored.where(F.col(floor_col) >= F.lit(low))
+            fresh = fresh.join(stored.select(*keys), on=keys, how="left_anti")
         _write_batch(fresh, path, batch_id)
     return write
 
