@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.session import checkpoint_root
 
@@ -42,3 +43,9 @@ def release_stored(spark: SparkSession) -> int:
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         n += bool(fs.delete(path, True))
     return n
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored ``table`` for broadcast when it is counted to hold at most
+    ``max_rows`` rows; otherwise the planner joins it by shuffle."""
+    return F.broadcast(table) if table.count() <= max_rows else table
