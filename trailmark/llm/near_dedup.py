@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.llm.blocks import shared_keys, sorted_groups
 from trailmark.llm.components import connected_components
 from trailmark.llm.skew import lookup
 from trailmark.llm.storage import broadcast_if_small, stored
@@ -23,8 +24,6 @@ BUCKETS = BANDS * ROWS
 VALUE_BITS, MANTISSA = 40, 10
 # Chance that two different minima have equal zero counts and mantissas.
 COLLISION = sum((math.exp(-2.0**k) - math.exp(-2.0**(k + 1)))**2 for k in range(-60, 10)) / 2**MANTISSA
-# Members of one band key that are compared in one piece.
-BLOCK = 512
 MAX_BROADCAST_ROWS = 500_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -40,33 +39,38 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _ODD[1]
     x = (x ^ (x >> np.uint64(27))) * _ODD[2]
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words of a text, A-Z in lower case."""
+    words = (text or "").encode().lower().split()
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingles(text: str | None, k: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``k`` words, A-Z in lower case.
 
     A text of fewer words has its whole word sequence as one shingle; a text
     without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    k = min(k, len(words))
-    out = np.full(len(words) - k + 1, k, np.uint64)
+    h = word_hashes(text)
+    if not len(h):
+        return h
+    k = min(k, len(h))
+    out = np.full(len(h) - k + 1, k, np.uint64)
     for i in range(k):
-        out = _mix((out + _ODD[0]) ^ h[i:i + len(out)])
+        out = mix((out + _ODD[0]) ^ h[i:i + len(out)])
     return np.unique(out)
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
     """One 16-bit register per bucket: leading zeros and first mantissa bits of
     the least value that fell there, plus 1; 0 where none did."""
-    x = _mix(hashes + _ODD[0])
+    x = mix(hashes + _ODD[0])
     value = np.sort(((x >> np.uint64(VALUE_BITS)) % np.uint64(BUCKETS)) << np.uint64(VALUE_BITS)
                     | x & np.uint64(2**VALUE_BITS - 1))
     bucket, first = np.unique(value >> np.uint64(VALUE_BITS), return_index=True)
@@ -95,7 +99,7 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
         full[empty] = sketch[donors[np.arange(len(empty)), (sketch != 0)[donors].argmax(axis=1)]]
     out = np.arange(BANDS, dtype=np.uint64)
     for column in full.astype(np.uint64).reshape(BANDS, ROWS).T:
-        out = _mix((out + _ODD[0]) ^ column)
+        out = mix((out + _ODD[0]) ^ column)
     return out.view(np.int64)
 
 
@@ -113,7 +117,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             s = shingles(text)
             if len(s):
                 r = registers(s)
-                rows.append((len(s), int(s.sum().view(np.int64)), int(_mix(s ^ _ODD[1]).sum().view(np.int64)),
+                rows.append((len(s), int(s.sum().view(np.int64)), int(mix(s ^ _ODD[1]).sum().view(np.int64)),
                              band_keys(r), r.tobytes()))
             else:
                 rows.append((0, 0, 0, [], b""))
@@ -147,18 +151,8 @@ def _partners(least: float, ranks: tuple[int, int | None]):
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            if rest is not None:
-                batch = pd.concat([rest, batch], ignore_index=True)
-            key = batch[["band", "i", "j"]].to_numpy()
-            edge = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-            bounds = [0, *edge.tolist()]
-            rest = batch.iloc[bounds[-1]:]  # its group may go on in the next batch
-            pairs = [p for s, e in zip(bounds, bounds[1:], strict=False) for p in of_group(batch.iloc[s:e])]
-            yield pd.DataFrame(pairs, columns=["a", "b"])
-        if rest is not None and len(rest):
-            yield pd.DataFrame(of_group(rest), columns=["a", "b"])
+        for groups in sorted_groups(batches, ["band", "i", "j"]):
+            yield pd.DataFrame([p for g in groups for p in of_group(g)], columns=["a", "b"])
 
     return run
 
@@ -203,13 +197,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.min("doc_id").cast("long").alias("node"), F.count("*").alias("n"), F.first("bands").alias("bands"),
         F.first("registers").alias("registers")), "shingle-sets")
     keys = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = (keys.join(shared, "band")
-               .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-               .select("node", "band", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-               .select("node", "band", "block", F.least("block", "other").alias("i"),
-                       F.greatest("block", "other").alias("j")))
+    members = shared_keys(keys, "band", "node")
     members = stored(members.join(nodes.select("node", "registers"), "node"), "band-members")
     links, labels = None, None
     for ranks in ((0, 1), (1, 16), (16, None)):
@@ -238,3 +226,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id").cast("long"))
     return (out.unionByName(alone).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one of smallest doc_id.
+
+    A doc_id that comes several times stays once.  Rows without doc_id stay.
+    """
+    marks = stored(near_duplicates(docs, least).where("doc_id is not null").select("doc_id", "kept"), "near-duplicates")
+    gone = broadcast_if_small(stored(marks.where(~F.col("kept")).select("doc_id").distinct(), "copies"), MAX_BROADCAST_ROWS)
+    out = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    if marks.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return out
+    return out.where("doc_id is not null").dropDuplicates(["doc_id"]).union(out.where("doc_id is null"))
