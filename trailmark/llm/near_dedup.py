@@ -30,7 +30,7 @@ _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049B
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 400_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -128,21 +128,25 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _partners(least: float, ranks: tuple[int, int | None]):
     """Candidate pairs inside each (band, i, j) group of sorted rows.
 
-    A row's partners are the rows of smaller id that may reach ``least``, the
-    most similar first; those at places ``ranks`` in other components are
-    returned.
+    A row's partners are the rows of smaller id that may reach ``least`` and
+    share no earlier band with it, so each pair is judged in one group only.
+    The most similar come first; those at places ``ranks`` in other components
+    are returned.
     """
     def of_group(g: pd.DataFrame) -> list[tuple[int, int]]:
         node, label, block = g["node"].to_numpy(), g["label"].to_numpy(), g["block"].to_numpy()
         if (label == label[0]).all():
             return []
         regs = np.stack([np.frombuffer(r, np.uint16) for r in g["registers"]])
+        bands = np.stack(g["bands"])
+        here = int((bands[0] == g["band"].iat[0]).argmax())
         cross = g["i"].iat[0] != g["j"].iat[0]
         out = []
         for x in range(len(node)):
             near = estimate(regs, regs[x])
             # Four standard deviations below the wanted similarity.
             ok = (near >= least - 4 * math.sqrt(least * (1 - least) / BUCKETS)) & (node < node[x])
+            ok &= ~(bands[:, :here] == bands[x, :here]).any(axis=1)
             if cross:
                 ok &= block != block[x]
             at = np.flatnonzero(ok)
@@ -198,7 +202,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.first("registers").alias("registers")), "shingle-sets")
     keys = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
     members = shared_keys(keys, "band", "node")
-    members = stored(members.join(nodes.select("node", "registers"), "node"), "band-members")
+    members = stored(members.join(nodes.select("node", "registers", "bands"), "node"), "band-members")
     links, labels = None, None
     for ranks in ((0, 1), (1, 16), (16, None)):
         now = members.withColumn("label", F.col("node")) if labels is None else (
