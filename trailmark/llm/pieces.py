@@ -45,7 +45,7 @@ def _byte_symbols() -> dict[int, str]:
 class PreTokens(dict):
     """Memo from a pre-token in Latin-1 to its token ids, merged by the library's model."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
         super().__init__()
         self.model, self.limit = tokenizer.model, limit
         self.symbols = _byte_symbols()
@@ -72,7 +72,7 @@ class PieceIds(dict):
     changes speed, not results.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer: str, limit: int = 500_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.words = PreTokens(self.tokenizer, limit)

@@ -33,7 +33,7 @@ class WordCounts(dict):
     tokens when it is full.
     """
 
-    def __init__(self, tokenizer: str, whole: frozenset[str], limit: int = 1_000_000):
+    def __init__(self, tokenizer: str, whole: frozenset[str], limit: int = 500_000):
         super().__init__(dict.fromkeys(whole, 1))
         self.known, self.limit = whole, limit + len(whole)
         self.pieces = PieceIds(tokenizer, limit)
