@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,9 +83,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
      .write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: doc_id, start (ids of all documents before it) and its ids
-    as little-endian uint32 bytes, decoded from the files under ``path``."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Documents decoded from the files under ``path``.
+
+    Per document: doc_id, start (ids of all documents before it), n_tokens,
+    ids_crc32 (of its ids as little-endian uint32 bytes) and, ``with_ids``,
+    those bytes.
+    """
     blocks = spark.read.parquet(path)
     # One row per file: its number of ids, and from that the ids of all files before it.
     files = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
@@ -100,8 +105,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = ends - b.lengths
                 for i in range(0, len(ends), 1000):
                     s, e = starts[i:i + 1000], ends[i:i + 1000]
-                    yield pd.DataFrame({"doc_id": pd.array(b.doc_ids[i:i + 1000], "Int64"), "start": b.start + b.before + s,
-                                        "ids": [ids[4 * x:4 * y] for x, y in zip(s, e, strict=True)]})
+                    parts = [ids[4 * x:4 * y] for x, y in zip(s, e, strict=True)]
+                    out = {"doc_id": pd.array(b.doc_ids[i:i + 1000], "Int64"), "start": b.start + b.before + s,
+                           "n_tokens": e - s, "ids_crc32": [zlib.crc32(p) for p in parts]}
+                    yield pd.DataFrame(out | ({"ids": parts} if with_ids else {}))
 
     return (blocks.join(F.broadcast(files), "part")
-            .mapInPandas(decode, "doc_id long, start long, ids binary"))
+            .mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids))
