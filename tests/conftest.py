@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from trailmark.plans.reference_sql import DAY
 from trailmark.session import build_session
 
 TABLES = [
@@ -19,6 +20,15 @@ TABLES = [
 ]
 
 
+# Jobs that report a single day, which their callers name.
+ONE_DAY = {"page_forest", "assign_temp_ids", "new_user_first_touch", "daily_line_total",
+           "attribute_conversions", "conversion_paths", "attribution_credit_totals"}
+
+
+def run_job(module, name, spark, root):
+    return getattr(module, name)(spark, root, **({"d": DAY} if name in ONE_DAY else {}))
+
+
 def data_dir(sf: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tests.conftest import TABLES, assert_same
+from tests.conftest import TABLES, assert_same, run_job
 from trailmark.plans import logs as L
 from trailmark.plans import reference_sql as R
 from trailmark.plans import reports as P
@@ -37,4 +37,4 @@ def odd_duck(odd_root):
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 def test_odd_rows_match_sql(spark, odd_root, odd_duck, module, name):
-    assert_same(getattr(module, name)(spark, odd_root), odd_duck, getattr(R, name.upper()))
+    assert_same(run_job(module, name, spark, odd_root), odd_duck, getattr(R, name.upper()))

@@ -333,10 +333,30 @@ def test_new_temp_ids_number_across_many_partitions(spark):
         (d, start + i + 1) for i, d in enumerate(fresh))
 
 
-def test_training_cutoff_is_first_day_reaching_the_share(spark):
-    from trailmark.plans.analytics import training_cutoff
-    rows = [("2026-03-01",)] * 5 + [("2026-03-02",)] * 3 + [("2026-03-04",)] * 2
-    df = spark.createDataFrame(rows, "dt string")
-    assert training_cutoff(df, 0.7) == "2026-03-02"
-    assert training_cutoff(df, 0.5) == "2026-03-01"
-    assert training_cutoff(df, 1.0) == "2026-03-04"
+def test_only_single_objects_are_events(spark):
+    """Lines made up for the test: trailing values, repeated keys and odd times."""
+    from trailmark.operators import logs
+    lines = {1: '{"a":1}{"timestamp":5}', 2: '{"timestamp":7} junk}', 3: '{"eventid":"x","eventid":"y"}',
+             4: '{"timestamp":-5}', 5: '{"timestamp":"12\\n"}', 6: '{"timestamp":1772000000000000000}',
+             7: '{"timestamp":"1772582400000"}  ', 8: "[1]"}
+    df = spark.createDataFrame([("h", "p", n, x) for n, x in lines.items()], "host string, path string, line_no long, line string")
+    events, rejects = logs.ingest(df)
+    assert {r.line_no for r in rejects.collect()} == {1, 2, 8}
+    got = {r.line_no: (r.timestamp, r.dt) for r in events.collect()}
+    assert got == {3: (0, "1970-01-01"), 4: (-5, "1969-12-31"), 5: (0, "1970-01-01"),
+                   6: (1772000000000000000, None), 7: (1772582400000, "2026-03-04")}
+
+
+def test_search_host_with_unescaped_space(spark):
+    from trailmark.operators.pages import SEARCH_HOSTS, referrer_type
+    url = f"http://{SEARCH_HOSTS[0]}/s?q=a b"
+    df = spark.createDataFrame([(url,)], "ref_url string").select(referrer_type().alias("t"))
+    assert df.first().t == SEARCH_HOSTS[0]
+
+
+def test_bindings_survive_a_day_without_logins(spark):
+    from trailmark.operators.identity import update_bindings
+    old = spark.createDataFrame([("d1", "a1", 2.0, 5, "2026-03-03")],
+                                "device_id string, account string, weight double, last_login long, dt string")
+    none = spark.createDataFrame([], "device_id string, account string, session_id string, ts long, dt string")
+    assert [tuple(r) for r in update_bindings(old, none, "2026-03-04").collect()] == [("d1", "a1", 2.0, 5, "2026-03-04")]

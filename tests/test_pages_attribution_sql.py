@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.conftest import assert_same
+from tests.conftest import assert_same, run_job
 from trailmark.plans import reference_sql as R
 from trailmark.plans import warehouse as W
 
@@ -19,4 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, root, duck, name, sql):
-    assert_same(getattr(W, name)(spark, root), duck, sql)
+    result = run_job(W, name, spark, root)
+    assert not result.isEmpty()
+    assert_same(result, duck, sql)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.conftest import assert_same
+from tests.conftest import assert_same, run_job
 from trailmark.plans import logs as L
 from trailmark.plans import reference_sql as R
 from trailmark.plans import reports as P
@@ -24,4 +24,4 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, root, duck, module, name):
-    assert_same(getattr(module, name)(spark, root), duck, getattr(R, name.upper()))
+    assert_same(run_job(module, name, spark, root), duck, getattr(R, name.upper()))

@@ -74,18 +74,21 @@ def identity_rejects(located: DataFrame, bindings: DataFrame, registry: DataFram
             .select("device_id", "session_id", "ts", "event_id", "account", "backfilled", "reason", "dt"))
 
 
-def update_bindings(old: DataFrame, washed: DataFrame) -> DataFrame:
-    """Roll the binding snapshot forward one day, for every day of ``washed``.
+def update_bindings(old: DataFrame, washed: DataFrame, d: str | None = None) -> DataFrame:
+    """Roll the binding snapshot forward one day: day ``d``, or every day of ``washed``.
 
     For day d, the old snapshot is the one filed under d-1; new logins are
     the washed rows of d with an account.  Per (device, account): weight =
     old weight (0 if none) + distinct sessions today, last_login = the later
     of the old value and today's last event.  Pairs only in the old snapshot
-    keep their values.
+    keep their values, also on a named day without any washed row.
     """
-    days = washed.select("dt").distinct()
-    prev = (old.withColumn("dt", F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd"))
-            .join(F.broadcast(days), on="dt", how="left_semi")
+    prev = old.withColumn("dt", F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd"))
+    if d is None:
+        prev = prev.join(F.broadcast(washed.select("dt").distinct()), on="dt", how="left_semi")
+    else:
+        prev = prev.where(F.col("dt") == d)
+    prev = (prev
             .select("device_id", "account", "dt", F.col("weight").alias("_w0"),
                     F.col("last_login").alias("_l0")))
     new = (washed.where(F.col("account").isNotNull())

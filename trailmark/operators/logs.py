@@ -3,7 +3,7 @@ line counts and their reconciliation with the hosts' own reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.text import unicode_blank
@@ -16,6 +16,24 @@ def _field(v: Column, key: str, type_: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", type_)
 
 
+def parsed_object(text: Column | str) -> tuple[Column, Column]:
+    """(value, is_object) of a JSON text: whether it is exactly one object.
+
+    The variant parser stops after the first value, so the text must also
+    be braced and count as one element when put into an array.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    v = F.try_parse_json(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return v, F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & text.rlike(r"(?s)^\s*\{.*\}\s*$") & alone,
+                         F.lit(False))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Parse objects that repeat a key instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse non-blank lines as JSON; add ``_v`` (the parsed value) and
     ``_is_object`` (the line is exactly one JSON object, surrounding
@@ -24,20 +42,24 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Parsing uses Spark's variant type, which validates the whole text.
     """
     x = lines.where(F.col(line_col).isNotNull() & ~unicode_blank(line_col))
-    x = x.withColumn("_v", F.try_parse_json(F.col(line_col)))
-    # The parser stops after the first value, so also require the text to be
-    # a single braced object with nothing but white space around it.
-    braced = F.col(line_col).rlike(r"(?s)^\s*\{.*\}\s*$")
-    is_obj = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT") & braced, F.lit(False))
-    return x.withColumn("_is_object", is_obj)
+    allow_repeated_keys(lines.sparkSession)
+    v, is_object = parsed_object(line_col)
+    return x.withColumns({"_v": v, "_is_object": is_object})
 
 
-def event_time(v: Column) -> Column:
-    """``timestamp`` when it is a JSON integer or a string of digits, else 0."""
+def event_time(v: Column, otherwise: int | None = 0) -> Column:
+    """``timestamp`` when it is a JSON integer or a string of digits, else ``otherwise``."""
     text = _field(v, "timestamp", "string")
     kind = F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant"))
-    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (kind == "STRING")
-    return F.coalesce(F.when(integral & text.rlike(r"^[0-9]+$"), text.try_cast("long")), F.lit(0))
+    number = F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), text.try_cast("long"))
+    number = number.when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+    return F.coalesce(number, F.lit(otherwise).cast("long"))
+
+
+def utc_day(ms: Column) -> Column:
+    """UTC day of epoch milliseconds, whatever the session's time zone; null beyond the year 9999."""
+    day = F.when(F.abs(ms) < 253_402_300_800_000, F.floor(ms / 86_400_000).cast("int"))
+    return F.date_add(F.lit("1970-01-01").cast("date"), day).cast("string")
 
 
 def raw_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -52,7 +74,7 @@ def raw_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
     cols += [_field(v, "properties", "map<string,string>").alias("properties")]
     cols += [_field(v, k, "string").alias(k) for k in _STRING_KEYS[11:]]
     cols += [ts.alias("timestamp"),
-             F.date_format(F.timestamp_millis(ts), "yyyy-MM-dd").alias("dt")]
+             utc_day(ts).alias("dt")]
     return parsed.where(F.col("_is_object")).select(*cols)
 
 

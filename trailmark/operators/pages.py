@@ -251,7 +251,8 @@ def page_forest(views: DataFrame, keep_orphans: bool = False,
 def referrer_type(ref_url: str = "ref_url", hosts: tuple[str, ...] = SEARCH_HOSTS) -> F.Column:
     """Direct, internal, a listed search host, or external."""
     ref = F.col(ref_url)
-    host = F.try_parse_url(ref, F.lit("HOST"))
+    # A pattern, not a URL parser: referrers may hold unescaped spaces.
+    host = F.regexp_extract(ref, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)
     return (F.when(ref.isNull(), F.lit(DIRECT))
             .when(ref.startswith("/"), F.lit(INTERNAL))
             .when(host.isin(*hosts), host)

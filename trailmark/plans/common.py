@@ -9,18 +9,6 @@ from trailmark.operators import clean, geo, identity, sessions
 from trailmark.sources.tables import day_filter, read_table
 
 
-def busiest_day(df: DataFrame, col: str = "dt") -> str:
-    """The day value with the most rows (the smallest on ties).
-
-    Used as the default day of single-day jobs; only one small aggregate row
-    reaches the driver.
-    """
-    row = (df.groupBy(col).count().orderBy(F.col("count").desc(), F.col(col).asc()).first())
-    if row is None:
-        raise ValueError("no rows to pick a day from")
-    return row[0]
-
-
 def raw_log(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
     return read_table(spark, root, "app_log").where(day_filter(d))
 

@@ -25,7 +25,7 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
     """Delivery lane ('0' or '1') of every parsed line, from its text."""
     lines = read_table(spark, root, "log_lines")
     parsed = logs.parse_lines(lines).where(F.col("_is_object"))
-    day = F.date_format(F.timestamp_millis(logs.event_time(F.col("_v"))), "yyyy-MM-dd")
+    day = logs.utc_day(logs.event_time(F.col("_v")))
     return parsed.select("host", "path", "line_no", day.alias("dt"), logs.lane(F.col("line")).alias("state"))
 
 
@@ -34,20 +34,12 @@ def line_count_report(spark: SparkSession, root: str) -> DataFrame:
     return logs.line_counts(read_table(spark, root, "log_lines"))
 
 
-def _report_day(reports: DataFrame) -> str:
-    row = (reports.groupBy("log_date").count()
-           .orderBy(F.col("count").desc(), F.col("log_date").asc()).first())
-    return row[0]
-
-
-def daily_line_total(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def daily_line_total(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Total reported lines of one date (0 when nothing was reported)."""
     reports = read_table(spark, root, "line_reports")
-    if day is None:
-        day = _report_day(reports)
-    total = reports.where(F.col("log_date") == F.lit(day)).agg(
+    total = reports.where(F.col("log_date") == F.lit(d)).agg(
         F.coalesce(F.sum("line_cnt"), F.lit(0)).cast("long").alias("total"))
-    return total.select(F.lit(day).alias("log_date"), "total")
+    return total.select(F.lit(d).alias("log_date"), "total")
 
 
 def daily_line_total_by_type(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,8 @@ once as straightforward SQL.
 
 from __future__ import annotations
 
-# Day partition holding the most rows of a table (smallest on ties): the
-# default day of single-day jobs.
-def _busiest(table: str) -> str:
-    return f"(SELECT dt FROM {table} GROUP BY dt ORDER BY count(*) DESC, dt LIMIT 1)"
+# The day that statements of single-day jobs report.
+DAY = "2026-03-04"
 
 
 _WASHED = """
@@ -260,7 +258,7 @@ _REF_TYPE = """CASE WHEN ref_url IS NULL THEN '直接访问'
 
 _CHAIN = (_WASHED, _SPLIT, _DICTIONARY, _LOCATED, _RESOLVED)
 
-PAGE_FOREST = ("WITH RECURSIVE " + _with(*_CHAIN, _VIEWS.format(day=f"dt = {_busiest('app_log')}"))[5:]
+PAGE_FOREST = ("WITH RECURSIVE " + _with(*_CHAIN, _VIEWS.format(day=f"dt = '{DAY}'"))[5:]
                + "SELECT session_id, pos, ts, url, ref_url, tree_id, parent_pos, follow_pv FROM forest")
 
 _WIDE = f"""
@@ -323,8 +321,7 @@ def _attr(day: str, group: str = "dt") -> str:
     return _with(_ATTR.format(day=day, group=group))
 
 
-_ATTR_DAY = ("dt = (SELECT dt FROM attr_events WHERE event_id = 'e5' AND properties['p5'] = 'v2' "
-             "GROUP BY dt ORDER BY count(*) DESC, dt LIMIT 1)")
+_ATTR_DAY = f"dt = '{DAY}'"
 
 ATTRIBUTE_CONVERSIONS = _attr(_ATTR_DAY) + (
     "SELECT model_id, guid, attr_event, attr_alg, attr_weight FROM credits")
@@ -375,7 +372,7 @@ FROM old o FULL JOIN new n ON o.device_id = n.device_id AND o.account = n.accoun
 
 ASSIGN_TEMP_IDS = _with(_WASHED) + f"""
 SELECT device_id, (SELECT max(user_id) FROM device_tmpids) + row_number() OVER (ORDER BY device_id) AS user_id
-FROM (SELECT DISTINCT device_id FROM washed WHERE dt = {_busiest('app_log')}
+FROM (SELECT DISTINCT device_id FROM washed WHERE dt = '{DAY}'
       AND device_id NOT IN (SELECT device_id FROM device_tmpids))
 """
 
@@ -563,12 +560,12 @@ GROUP BY c.cohort_dt
 """
 
 NEW_USER_FIRST_TOUCH = ("WITH RECURSIVE " + _with(
-    *_CHAIN, _VIEWS.format(day=f"dt = {_busiest('app_log')}"), _WIDE)[5:] + f"""
+    *_CHAIN, _VIEWS.format(day=f"dt = '{DAY}'"), _WIDE)[5:] + f"""
 , firsts AS (
   SELECT * FROM (
     SELECT w.*, row_number() OVER (PARTITION BY guid ORDER BY ts, session_id, url NULLS FIRST) AS rn
     FROM wide w WHERE guid IN (SELECT guid FROM daily_users
-                               WHERE dt = {_busiest('app_log')} AND is_new = 1))
+                               WHERE dt = '{DAY}' AND is_new = 1))
   WHERE rn = 1
 )
 SELECT f.guid, f.session_id, f.url, f.ref_type, f.ts,
@@ -586,11 +583,10 @@ FROM (SELECT host, regexp_extract(path, '([^/]*)$', 1) AS name FROM log_lines)
 GROUP BY ALL
 """
 
-DAILY_LINE_TOTAL = """
-WITH d AS (SELECT log_date FROM line_reports GROUP BY log_date ORDER BY count(*) DESC, log_date LIMIT 1)
-SELECT (SELECT log_date FROM d) AS log_date,
+DAILY_LINE_TOTAL = f"""
+SELECT '{DAY}' AS log_date,
        CAST(coalesce(sum(line_cnt), 0) AS BIGINT) AS total
-FROM line_reports WHERE log_date = (SELECT log_date FROM d)
+FROM line_reports WHERE log_date = '{DAY}'
 """
 
 DAILY_LINE_TOTAL_BY_TYPE = """
@@ -611,7 +607,9 @@ FROM rep r FULL JOIN got g ON r.log_server_name IS NOT DISTINCT FROM g.log_serve
   AND r.log_type IS NOT DISTINCT FROM g.log_type AND r.log_date IS NOT DISTINCT FROM g.log_date
 """
 
-_TS = """CASE WHEN json_type(line, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+_TS = """CASE WHEN json_type(line, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN coalesce(TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT), 0)
+         WHEN json_type(line, '$.timestamp') = 'VARCHAR'
            AND regexp_full_match(json_extract_string(line, '$.timestamp'), '[0-9]+')
          THEN coalesce(TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT), 0) ELSE 0 END"""
 

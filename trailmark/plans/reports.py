@@ -13,7 +13,7 @@ from trailmark.functions.geohash import valid_position, with_geohash
 from trailmark.functions.text import fold_keyword, unicode_blank
 from trailmark.operators import pages, sessions
 from trailmark.operators.scan import running
-from trailmark.plans.common import busiest_day, detail, located, raw_log, split, washed
+from trailmark.plans.common import detail, located, raw_log, split, washed
 from trailmark.plans.warehouse import page_view_wide
 from trailmark.schemas import RAW_COLUMNS
 from trailmark.sources.tables import read_table
@@ -298,10 +298,8 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return x.select(*out)
 
 
-def new_user_first_touch(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def new_user_first_touch(spark: SparkSession, root: str, d: str) -> DataFrame:
     """For users new on day d: first page, referrer type and province."""
-    if d is None:
-        d = busiest_day(raw_log(spark, root))
     wide = page_view_wide(spark, root, d)
     new = read_table(spark, root, "daily_users").where((F.col("dt") == d) & (F.col("is_new") == 1))
     wide = wide.join(new.select("guid").distinct(), on="guid", how="left_semi")

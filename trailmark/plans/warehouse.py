@@ -3,7 +3,7 @@
 Every function takes the Spark session and the folder holding the tables.
 Day-parameterised steps take ``d``; ``None`` runs every day at once (each
 day is still judged on its own, because every grouping key includes ``dt``).
-Steps whose result has no ``dt`` column default to the busiest day.
+Steps whose result has no ``dt`` column take the day to report.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmark.operators import attribution, clean, geo, identity, pages, sessions
 from trailmark.operators.scan import SCAN_BUCKET_MS, running, time_bucket
-from trailmark.plans.common import (busiest_day, detail, geo_dictionary, located, raw_log,
+from trailmark.plans.common import (detail, geo_dictionary, located, raw_log,
                                     resolved, split, washed)
 from trailmark.schemas import (DETAIL_COLUMNS, LOCATED_COLUMNS, SPLIT_COLUMNS,
                                WASHED_COLUMNS)
@@ -75,10 +75,8 @@ def _views(spark: SparkSession, root: str, d: str | None) -> DataFrame:
     return pages.page_views(detail(spark, root, d))
 
 
-def page_forest(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def page_forest(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Navigation forest of each session's page views for one day."""
-    if d is None:
-        d = busiest_day(raw_log(spark, root))
     f = pages.page_forest(_views(spark, root, d))
     return f.select("session_id", "pos", "ts", "url", "ref_url", "tree_id", "parent_pos", "follow_pv")
 
@@ -95,17 +93,8 @@ def _attr_events(spark: SparkSession, root: str, d: str | None) -> DataFrame:
     return read_table(spark, root, "attr_events").where(day_filter(d))
 
 
-def _attr_day(spark: SparkSession, root: str, d: str | None) -> str:
-    """``d``, or by default the day with the most goal events (conversions)."""
-    if d is not None:
-        return d
-    goals = attribution.select_events(read_table(spark, root, "attr_events")).where(F.col("is_goal"))
-    return busiest_day(goals)
-
-
-def attribute_conversions(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def attribute_conversions(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Credits of the touches before each conversion, four models, one day."""
-    d = _attr_day(spark, root, d)
     sel = attribution.select_events(_attr_events(spark, root, d))
     return attribution.credit(attribution.conversion_touches(sel)).drop("dt")
 
@@ -122,9 +111,8 @@ def attribute_conversions_range(spark: SparkSession, root: str, d1: str | None =
     return attribution.credit(attribution.conversion_touches(sel)).drop("dt")
 
 
-def conversion_paths(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def conversion_paths(spark: SparkSession, root: str, d: str) -> DataFrame:
     """The touch sequences leading to each conversion of one day."""
-    d = _attr_day(spark, root, d)
     return _paths(spark, root, d).drop("dt")
 
 
@@ -142,7 +130,7 @@ def _paths(spark: SparkSession, root: str, d: str | None) -> DataFrame:
                     F.col("n").cast("int").alias("n"), "goal_ts", "dt")
 
 
-def attribution_credit_totals(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def attribution_credit_totals(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Total credit per model and touch event over one day."""
     credits = attribute_conversions(spark, root, d)
     return (credits.groupBy("attr_alg", "attr_event")
@@ -181,13 +169,11 @@ def update_device_bindings(spark: SparkSession, root: str, d: str | None = None)
     if d is not None:
         prev = F.date_format(F.date_sub(F.to_date(F.lit(d)), 1), "yyyy-MM-dd")
         old = old.where(F.col("dt") == prev)
-    return identity.update_bindings(old, washed(spark, root, d))
+    return identity.update_bindings(old, washed(spark, root, d), d)
 
 
-def assign_temp_ids(spark: SparkSession, root: str, d: str | None = None) -> DataFrame:
+def assign_temp_ids(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Temporary ids for the day's devices that have none."""
-    if d is None:
-        d = busiest_day(raw_log(spark, root))
     return identity.new_temp_ids(spark, washed(spark, root, d), read_table(spark, root, "device_tmpids"))
 
 

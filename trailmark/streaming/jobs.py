@@ -104,17 +104,13 @@ def extract_topic_events(records: DataFrame) -> DataFrame:
     """Four event fields of JSON-object records plus ``parsed`` (false for
     NULL or non-object values).  ``timestamp`` keeps the record time as
     ``record_ts``; the event's own time is a JSON integer or digit string."""
-    v = F.try_parse_json(F.col("value"))
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT")
-                        & F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant"))
-    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "STRING")
+    logs.allow_repeated_keys(records.sparkSession)
+    v, is_obj = logs.parsed_object("value")
     cols = [F.try_variant_get(v, f"$.{f.name}", "string").alias(f.name)
             for f in TOPIC_EVENT_SCHEMA.fields if f.name != "timestamp"]
     return records.select(
         "topic", "partition", "offset", *cols,
-        F.when(integral & ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("long")).alias("timestamp"),
+        logs.event_time(v, otherwise=None).alias("timestamp"),
         F.col("timestamp").alias("record_ts"), is_obj.alias("parsed"))
 
 
