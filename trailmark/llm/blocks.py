@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 BLOCK = 512
 
 
-def shared_keys(rows: DataFrame, key: str, node: str) -> DataFrame:
+def shared_keys(rows: DataFrame, key: str, node: str, documents: tuple[str, str] | None = None) -> DataFrame:
     """``rows`` (key, node; distinct) whose key several nodes share, dealt into blocks.
 
+    ``documents`` names the columns with the first and last document of each
+    node; keys that stay inside one document are then left out.
+
     A key of up to ``BLOCK`` nodes is one group (i = j = 0).  A larger one is
     cut into blocks by node, and each node goes to the groups (i, j) of its
     block with every block, so all its pairs meet in groups of bounded size.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1")
+    first, last = documents or (F.lit(0), F.lit(1))
+    sizes = (rows.groupBy(key).agg(F.count("*").alias("size"), F.min(first).alias("_first"), F.max(last).alias("_last"))
+             .where("size > 1 and _first < _last").select(key, "size"))
     return (rows.join(sizes, key).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
             .withColumn("block", F.pmod(F.xxhash64(node), "blocks").cast("int"))
             .select(node, key, "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from trailmark.llm.skew import lookup
 from trailmark.llm.storage import stored
@@ -21,7 +22,7 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     out = []
     for text, at in zip(texts, dropped, strict=True):

@@ -130,8 +130,8 @@ def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("start"),
         F.count("*").alias("n"),
         *[F.first(f"band{i}").alias(f"band{i}") for i in range(BANDS)]), "distinct-paragraphs")
-    keys = nodes.select("node", F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("band"))
-    members = stored(shared_keys(keys, "band", "node"), "band-members")
+    keys = nodes.select("node", "first", "last", F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("band"))
+    members = stored(shared_keys(keys, "band", "node", ("first", "last")), "band-members")
     chosen = stored(nodes.join(members.select("node").distinct(), "node").groupBy(F.col("first").alias("doc_id"))
                     .agg(F.collect_list(F.struct("node", "start")).alias("chosen")), "compared-paragraphs")
     sets = docs.join(broadcast_if_small(chosen, MAX_BROADCAST_ROWS // 10), "doc_id").select("text", "chosen").mapInPandas(

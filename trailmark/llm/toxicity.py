@@ -145,11 +145,13 @@ class Model:
         return tuple({t for w in words if w for t in (w, *(w[:k] + "-" for k in (4, 5, 6) if len(w) > k))})
 
     def pieces(self, text: str | None) -> set[str]:
-        """Distinct words of a text; letters written apart are also put together."""
+        """Distinct words of a text, and the known terms (or all) of letters written apart."""
         parts = (text or "").split()
         out = set(parts)
         for run in re.finditer(b"\x01{3,}", bytes(map((1).__eq__, map(len, parts)))):
-            out.add("".join(parts[run.start():run.end()]))
+            letters = "".join(parts[run.start():run.end()]).lower()
+            known = {letters[i:i + n] for i in range(len(letters)) for n in range(4, 21) if letters[i:i + n] in self.weights}
+            out |= known or {letters}
         return out
 
     def strongest(self, piece: str) -> tuple[str, float] | None:
