@@ -36,7 +36,7 @@ class _WordHashes(dict):
         return h
 
 
-_hashes = _WordHashes()
+hashes_of_words = _WordHashes()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +48,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the words of a text, A-Z in lower case."""
     words = (text or "").encode().lower().split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(hashes_of_words.__getitem__, words), np.uint64, len(words))
 
 
 def shingles(text: str | None, k: int = 5) -> np.ndarray:
@@ -123,6 +123,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((0, 0, 0, [], b""))
         yield pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "bands", "registers"]).assign(
             doc_id=batch["doc_id"].array)
+    hashes_of_words.clear()  # the next task may be another operator's
 
 
 def _partners(least: float, ranks: tuple[int, int | None]):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.blocks import shared_keys, sorted_groups
 from trailmark.llm.components import connected_components
-from trailmark.llm.near_dedup import mix, word_hashes
+from trailmark.llm.near_dedup import hashes_of_words, mix, word_hashes
 from trailmark.llm.skew import lookup
 from trailmark.llm.storage import broadcast_if_small, stored
 
@@ -64,6 +64,7 @@ def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             start, whole, *bands = np.concatenate(parts, axis=1)
             yield pd.DataFrame({"doc_id": np.concatenate(docs), "start": start, "node": whole,
                                 **{f"band{i}": b for i, b in enumerate(bands)}})
+    hashes_of_words.clear()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,7 +75,7 @@ class PieceIds(dict):
     def __init__(self, tokenizer: str, limit: int = 500_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
-        self.words = PreTokens(self.tokenizer, limit)
+        self.words = PreTokens(self.tokenizer, limit // 2)
         self.by_word = bool(self.tokenizer.model.end_of_word_suffix)
 
     def whole(self, text: str) -> bytes:

@@ -102,7 +102,7 @@ class Model:
         """Log probability of ``char`` after three characters."""
         key = before + char
         if key not in self._steps:
-            if len(self._steps) > 1_000_000:
+            if len(self._steps) > 300_000:
                 self._steps.clear()
             wide, context, pair, last = (float(self.table[int(s)]) for s in _slots(*map(ord, key)))
             self._steps[key] = math.log((wide + 5 * (pair + 0.01) / (last + 1)) / (context + 5))
@@ -157,12 +157,17 @@ class Model:
     def strongest(self, piece: str) -> tuple[str, float] | None:
         """The weightiest known term of a word."""
         if piece not in self._found:
-            if len(self._found) > 1_000_000:
+            if len(self._found) > 300_000:
                 self._found.clear()
             known = [(self.weights[t], t) for t in self.terms(piece) if t in self.weights]
             self._found[piece] = max(known)[::-1] if known else None
         return self._found[piece]
 
+    def forget(self) -> None:
+        """Empty the memos, so that they take no memory from later tasks."""
+        self._steps.clear()
+        self._found.clear()
+
     def score(self, text: str | None) -> float:
         """Probability of toxicity from the distinct terms found."""
         found = {x for x in map(self.strongest, self.pieces(text)) if x}
@@ -207,6 +212,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_ter
                 for c in seen:
                     c.clear()
         yield rows()
+        m.forget()
 
     terms = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
                    .mapInPandas(count, "term string, toxic long, clean long")
@@ -235,7 +241,10 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t) for t in texts], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        m = shared.value
+        for texts in batches:
+            yield pd.Series([m.score(t) for t in texts], dtype=float)
+        m.forget()
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
