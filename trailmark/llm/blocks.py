@@ -32,16 +32,17 @@ def shared_keys(rows: DataFrame, key: str, node: str, documents: tuple[str, str]
             .select(node, key, "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
 
-def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[list[pd.DataFrame]]:
-    """Whole groups of rows that come sorted by ``keys``, some at a time."""
+def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows that come sorted by ``keys``, with the first and the end position of each whole group."""
     rest = None
     for batch in batches:
         if rest is not None:
             batch = pd.concat([rest, batch], ignore_index=True)
         if len(batch):
-            values = batch[keys].to_numpy()
-            starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
+            values = [batch[k].to_numpy() for k in keys]
+            new = np.any([v[1:] != v[:-1] for v in values], axis=0)
+            starts = [0, *(np.flatnonzero(new) + 1).tolist()]
             rest = batch.iloc[starts[-1]:]  # this group may go on in the next batch
-            yield [batch.iloc[s:e] for s, e in zip(starts, starts[1:], strict=False)]
+            yield batch, list(zip(starts, starts[1:], strict=False))
     if rest is not None:
-        yield [rest]
+        yield rest, [(0, len(rest))]

@@ -136,8 +136,6 @@ def _partners(least: float, ranks: tuple[int, int | None]):
     """
     def of_group(g: pd.DataFrame) -> list[tuple[int, int]]:
         node, label, block = g["node"].to_numpy(), g["label"].to_numpy(), g["block"].to_numpy()
-        if (label == label[0]).all():
-            return []
         regs = np.stack([np.frombuffer(r, np.uint16) for r in g["registers"]])
         bands = np.stack(g["bands"])
         here = int((bands[0] == g["band"].iat[0]).argmax())
@@ -156,8 +154,10 @@ def _partners(least: float, ranks: tuple[int, int | None]):
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in sorted_groups(batches, ["band", "i", "j"]):
-            yield pd.DataFrame([p for g in groups for p in of_group(g)], columns=["a", "b"])
+        for rows, groups in sorted_groups(batches, ["band", "i", "j"]):
+            label = rows["label"].to_numpy()
+            yield pd.DataFrame([p for s, e in groups if (label[s:e] != label[s]).any() for p in of_group(rows.iloc[s:e])],
+                               columns=["a", "b"])
 
     return run
 

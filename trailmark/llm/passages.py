@@ -23,6 +23,7 @@ WORDS, REACH, SHINGLE = 25, 26, 5
 # Two bands of two minima: 64 % of paragraph pairs of similarity 0.8 meet in
 # one band, 87 % in either; a longer passage holds several paragraphs.
 BANDS, ROWS = 2, 2
+WORDS_AT_ONCE = 200_000  # bounds a task's memory
 MAX_BROADCAST_ROWS = 500_000
 _SEEDS = np.random.default_rng(2).integers(1, 2**63, BANDS * ROWS).astype(np.uint64)
 
@@ -47,43 +48,67 @@ def anchors(h: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def _whole(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One hash per paragraph that starts at ``at``, from the shingles that cover it."""
+    out = np.full(len(at), WORDS, np.uint64)
+    for i in range(0, WORDS, SHINGLE):
+        out = mix((out + np.uint64(0x9E3779B97F4A7C15)) ^ shingles[at + i])
+    return out
+
+
+def _described(docs: list, hashes: list[np.ndarray]) -> pd.DataFrame:
+    """The paragraphs of some documents: doc_id, start, node and one key per band."""
+    starts = [anchors(h) for h in hashes]
+    number = [len(at) for at in starts]
+    start = np.concatenate(starts)
+    at = start + np.repeat(np.cumsum([0, *map(len, hashes[:-1])]), number)
+    shingles = _shingles(np.concatenate(hashes), SHINGLE)
+    least = [sliding_window_view(mix(shingles ^ s), WORDS - SHINGLE + 1)[at].min(axis=1) for s in _SEEDS]
+    bands = {f"band{b}": mix(mix(least[b * ROWS] + np.uint64(b)) ^ least[b * ROWS + 1]).view(np.int64) for b in range(BANDS)}
+    return pd.DataFrame({"doc_id": np.repeat(docs, number), "start": start, "node": _whole(shingles, at).view(np.int64), **bands})
+
+
 def _paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    docs, hashes, held = [], [], 0
     for batch in batches:
-        docs, parts = [], []
         for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
             h = word_hashes(text)
-            at = anchors(h)
-            if len(at):
-                windows = sliding_window_view(_shingles(h, SHINGLE), WORDS - SHINGLE + 1)[at]
-                least = [mix(windows ^ s).min(axis=1) for s in _SEEDS]
-                bands = [mix(mix(least[b * ROWS] + np.uint64(b)) ^ least[b * ROWS + 1]) for b in range(BANDS)]
-                whole = _shingles(h, WORDS)[at]
-                docs.append(np.full(len(at), doc))
-                parts.append(np.stack([at.astype(np.uint64), whole, *bands]).view(np.int64))
-        if parts:
-            start, whole, *bands = np.concatenate(parts, axis=1)
-            yield pd.DataFrame({"doc_id": np.concatenate(docs), "start": start, "node": whole,
-                                **{f"band{i}": b for i, b in enumerate(bands)}})
+            if len(h) >= WORDS:
+                docs.append(doc)
+                hashes.append(h)
+                held += len(h)
+            if held > WORDS_AT_ONCE:
+                yield _described(docs, hashes)
+                docs, hashes, held = [], [], 0
+    if docs:
+        yield _described(docs, hashes)
     hashes_of_words.clear()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingle sets of chosen paragraphs."""
+    """Shingles of chosen paragraphs."""
     for batch in batches:
-        rows = []
+        nodes, hashes = [], []
         for text, chosen in zip(batch["text"], batch["chosen"], strict=True):
-            s = word_hashes(text)
-            s = _shingles(s, SHINGLE) if len(s) >= SHINGLE else s
-            rows += [(c["node"], np.unique(s[c["start"]:c["start"] + WORDS - SHINGLE + 1]).tobytes()) for c in chosen
-                     if c["start"] + WORDS - SHINGLE < len(s)]
-        yield pd.DataFrame(rows, columns=["node", "shingles"])
+            words = (text or "").encode().lower().split()
+            for c in chosen:
+                part = words[c["start"]:c["start"] + WORDS]
+                if len(part) == WORDS:
+                    nodes.append(c["node"])
+                    hashes += map(hashes_of_words.__getitem__, part)
+        if nodes:
+            shingles, at = _shingles(np.array(hashes, np.uint64), SHINGLE), np.arange(len(nodes)) * WORDS
+            # Another row of the same doc_id may hold other words there.
+            right = _whole(shingles, at).view(np.int64) == nodes
+            sets = sliding_window_view(shingles, WORDS - SHINGLE + 1)[at]
+            yield pd.DataFrame({"node": np.array(nodes)[right], "shingles": [s.tobytes() for s in sets[right]]})
+    hashes_of_words.clear()
 
 
 def _links(least: float):
-    def of_group(g: pd.DataFrame) -> list[tuple[int, int]]:
+    def of_group(nodes: list[int], shingles: list[bytes]) -> list[tuple[int, int]]:
         """Enough links of similarity ``least`` to connect what is linked in the group."""
-        nodes = g["node"].tolist()
-        sets = [frozenset(np.frombuffer(s, np.uint64).tolist()) for s in g["shingles"]]
+        sets = [frozenset(np.frombuffer(s, np.uint64).tolist()) for s in shingles]
         root = list(range(len(nodes)))
 
         def find(x: int) -> int:
@@ -102,8 +127,9 @@ def _links(least: float):
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in sorted_groups(batches, ["band", "i", "j"]):
-            yield pd.DataFrame([p for g in groups for p in of_group(g)], columns=["a", "b"])
+        for rows, groups in sorted_groups(batches, ["band", "i", "j"]):
+            nodes, shingles = rows["node"].tolist(), rows["shingles"].tolist()
+            yield pd.DataFrame([p for s, e in groups for p in of_group(nodes[s:e], shingles[s:e])], columns=["a", "b"])
 
     return run
 
