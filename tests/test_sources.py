@@ -7,6 +7,7 @@ import tempfile
 
 from trailmark.sources.console import ordered_preview, preview
 from trailmark.sources.files import read_app_log
+from trailmark.sources.tables import read_day, read_table, write_days
 
 
 def test_read_app_log_splits_events_and_rejects(spark, capsys):
@@ -36,3 +37,13 @@ def test_read_app_log_splits_events_and_rejects(spark, capsys):
     ordered_preview(events.select("deviceid"), ["deviceid"], 1)
     out = capsys.readouterr().out
     assert out.count("deviceid") == 2 and "d1" in out
+
+
+def test_tables_are_read_as_folders_and_as_files_under_a_scheme(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "2022-02-11"), (2, "2022-02-12")], "n int, dt string")
+    root = f"file://{tmp_path}"
+    write_days(rows, f"{root}/by_day")
+    rows.write.parquet(f"{root}/single.parquet")
+    for at in (root, str(tmp_path), f"{root}/"):
+        assert [r.n for r in read_day(spark, at, "by_day", "2022-02-12").collect()] == [2]
+        assert sorted(r.n for r in read_table(spark, at, "single").collect()) == [1, 2]

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``.
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``, on any file system Spark reads.
 
-    A table is either a single Parquet file ``root/name.parquet`` or a folder
-    ``root/name`` (optionally partitioned by ``dt``).
+    A table is either ``root/name.parquet`` or a folder ``root/name``
+    (optionally partitioned by ``dt``).
     """
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    folder = f"{root.rstrip('/')}/{name}"
+    single = f"{folder}.parquet"
+    return single if exists(spark, single) else folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a whole table; projections and filters applied later reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def day_filter(d: str | None, col: str = "dt") -> Column:
