@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +24,7 @@ BUCKETS = BANDS * ROWS
 VALUE_BITS, MANTISSA = 40, 10
 # Chance that two different minima have equal zero counts and mantissas.
 COLLISION = sum((math.exp(-2.0**k) - math.exp(-2.0**(k + 1)))**2 for k in range(-60, 10)) / 2**MANTISSA
+SAMPLE = 1024  # hashes by which a larger set is judged before its text is read
 MAX_BROADCAST_ROWS = 500_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -126,40 +127,103 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes_of_words.clear()  # the next task may be another operator's
 
 
-def _partners(least: float, ranks: tuple[int, int | None]):
-    """Candidate pairs inside each (band, i, j) group of sorted rows.
+def _candidates(g: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a (band, i, j) group its partners by sketch, the most similar first.
 
-    A row's partners are the rows of smaller id that may reach ``least`` and
-    share no earlier band with it, so each pair is judged in one group only.
-    The most similar come first; those at places ``ranks`` in other components
-    are returned.
+    Partners are rows of smaller id, not connected yet, that may reach
+    ``least`` and share no earlier band, so each pair is judged in one group only.
     """
-    def of_group(g: pd.DataFrame) -> list[tuple[int, int]]:
-        node, label, block = g["node"].to_numpy(), g["label"].to_numpy(), g["block"].to_numpy()
-        regs = np.stack([np.frombuffer(r, np.uint16) for r in g["registers"]])
-        bands = np.stack(g["bands"])
-        here = int((bands[0] == g["band"].iat[0]).argmax())
-        cross = g["i"].iat[0] != g["j"].iat[0]
-        out = []
-        for x in range(len(node)):
-            near = estimate(regs, regs[x])
-            # Four standard deviations below the wanted similarity.
-            ok = (near >= least - 4 * math.sqrt(least * (1 - least) / BUCKETS)) & (node < node[x])
-            ok &= ~(bands[:, :here] == bands[x, :here]).any(axis=1)
-            if cross:
-                ok &= block != block[x]
-            at = np.flatnonzero(ok)
-            at = at[np.lexsort((-node[at], -near[at]))][slice(*ranks)]
-            out += [(int(node[x]), int(node[y])) for y in at if label[y] != label[x]]
-        return out
+    node, label, block = g["node"].to_numpy(), g["label"].to_numpy(), g["block"].to_numpy()
+    regs = np.stack([np.frombuffer(r, np.uint16) for r in g["registers"]])
+    bands = np.stack(g["bands"])
+    here = int((bands[0] == g["band"].iat[0]).argmax())
+    cross = g["i"].iat[0] != g["j"].iat[0]
+    # Four standard deviations below the wanted similarity.
+    floor = least - 4 * math.sqrt(least * (1 - least) / BUCKETS)
+    for x in range(len(node)):
+        at = np.flatnonzero((node < node[x]) & (label != label[x]) & ((block != block[x]) | (not cross)))
+        at = at[~(bands[at, :here] == bands[x, :here]).any(axis=1)]
+        near = estimate(regs[at], regs[x])
+        order = np.lexsort((-node[at], -near))
+        yield x, at[order[near[order] >= floor]]
+
+
+def _closest(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    """Each row's most similar partner."""
+    node = g["node"].tolist()
+    return [(node[x], node[at[0]]) for x, at in _candidates(g, least) if len(at)]
+
+
+def _open(g: pd.DataFrame, least: float) -> list[tuple[int]]:
+    """Rows that still have partners they are not connected with."""
+    seen = set()
+    for x, at in _candidates(g, least):
+        if len(at):
+            seen |= {x, *at.tolist()}
+    return [(n,) for n in set(g["node"].iloc[sorted(seen)].tolist())]
+
+
+def _may_link(s: np.ndarray, t: np.ndarray, least: float) -> bool:
+    """Whether two sets, of which at least one is known by its ``SAMPLE`` least hashes, may reach ``least``."""
+    end = min(x[-1] for x in (s, t) if len(x) == SAMPLE)
+    s, t = s[s <= end], t[t <= end]
+    both = len(np.intersect1d(s, t, assume_unique=True))
+    either = len(s) + len(t) - both
+    return both >= (least - 4 * math.sqrt(least * (1 - least) / either)) * either
+
+
+def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    """Pairs that connect what is linked in the group but not connected yet.
+
+    Whole sets are compared here, so of a linked group only a spanning tree
+    leaves the task; pairs with a sampled set leave it when they may be links.
+    """
+    node, label = g["node"].tolist(), g["label"].tolist()
+    hashes = [np.frombuffer(h, np.uint64) for h in g["hashes"]]
+    sets = [frozenset(h.tolist()) if len(h) < SAMPLE else None for h in hashes]
+    root = {x: x for x in label}
+    hundredths = round(least * 100)
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    out = []
+    for x, at in _candidates(g, least):
+        for y in at.tolist():
+            one, other = find(label[x]), find(label[y])
+            if one == other:
+                continue
+            if sets[x] is None or sets[y] is None:
+                if _may_link(hashes[x], hashes[y], least):
+                    out.append((node[x], node[y]))
+                continue
+            both = len(sets[x] & sets[y])
+            if 100 * both >= hundredths * (len(sets[x]) + len(sets[y]) - both):
+                root[one] = other
+                out.append((node[x], node[y]))
+    return out
+
+
+def _by_group(members: DataFrame, work: Callable[[pd.DataFrame, float], list[tuple]], least: float, schema: str) -> DataFrame:
+    """Distinct results of ``work`` on every (band, i, j) group that is not connected yet."""
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, groups in sorted_groups(batches, ["band", "i", "j"]):
             label = rows["label"].to_numpy()
-            yield pd.DataFrame([p for s, e in groups if (label[s:e] != label[s]).any() for p in of_group(rows.iloc[s:e])],
-                               columns=["a", "b"])
+            yield pd.DataFrame([p for s, e in groups if (label[s:e] != label[s]).any() for p in work(rows.iloc[s:e], least)],
+                               columns=names)
+
+    return (members.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+            .mapInPandas(run, schema).distinct())
 
-    return run
+
+def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["doc_id"], "hashes": [shingles(t)[:SAMPLE].tobytes() for t in batch["text"]]})
+    hashes_of_words.clear()
 
 
 def _linked(least: float) -> Column:
@@ -185,11 +249,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     smallest doc_id that links lead to; kept marks the document that bears it.
 
     Equal sets are one node from the start.  Nodes that share a band key are
-    compared by their sketches inside tasks, which return only a few partners
-    per node at a time: the best one, then those up to the sixteenth, then all
-    others, each time only between nodes not yet connected.  Every such pair
-    is confirmed on the full sets.  So a large group of near copies is
-    connected by about as many pairs as it has members.
+    compared by their sketches inside tasks, which return only the closest
+    partner of each node.  These pairs are confirmed on the full sets and
+    connected.  Nodes with partners outside their component are then compared
+    set by set inside tasks, which return what is missing to connect them.  So
+    a large group of near copies takes about as many pairs as it has members.
 
     Texts without words have no shingles and are linked with nothing.  Rows
     of one doc_id with different texts are compared each; rows without doc_id
@@ -204,27 +268,28 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     keys = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
     members = shared_keys(keys, "band", "node")
     members = stored(members.join(nodes.select("node", "registers", "bands"), "node"), "band-members")
-    links, labels = None, None
-    for ranks in ((0, 1), (1, 16), (16, None)):
-        now = members.withColumn("label", F.col("node")) if labels is None else (
-            members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
-        pairs = stored(now.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-                       .mapInPandas(_partners(least, ranks), "a long, b long").distinct(), "candidate-pairs")
-        wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates")
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(
-            broadcast_if_small(wanted, MAX_BROADCAST_ROWS), "doc_id", "left_semi")
-        found = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .where(_linked(least)).select("a", "b"))
-        found = stored(found, "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = stored(connected_components(links), "components")
+    by_id = docs.select(F.col("doc_id").cast("long"), "text")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return by_id.join(broadcast_if_small(ids, MAX_BROADCAST_ROWS), "doc_id", "left_semi")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "candidate-pairs")
+        texts = texts_of(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates"))
+        return stored(pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                      .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+                      .where(_linked(least)).select("a", "b"), "links")
+
+    links = confirmed(_by_group(members.withColumn("label", F.col("node")), _closest, least, "a long, b long"))
+    labels = stored(connected_components(links), "components")
+    now = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    still = stored(_by_group(now, _open, least, "doc_id long"), "unconnected")
+    if not still.isEmpty():
+        sets = stored(texts_of(still).mapInPandas(_hashes, "node long, hashes binary"), "compared-sets")
+        more = confirmed(_by_group(now.join(sets, "node"), _missing, least, "a long, b long"))
+        labels = stored(connected_components(links.union(more)), "components")
     names = nodes.select("s1", "s2", "n", "node")
-    if labels is None:
-        names = names.withColumnRenamed("node", "component_id")
-    else:
-        names = names.join(labels, "node", "left").select("s1", "s2", "n", F.coalesce("component", "node").alias("component_id"))
+    names = names.join(labels, "node", "left").select("s1", "s2", "n", F.coalesce("component", "node").alias("component_id"))
     names = stored(names, "set-names")
     rows = sketches.select("doc_id", "n_shingles", "s1", "s2")
     out = lookup(rows.where("n_shingles > 0"), names, ["s1", "s2"], ["component_id"], "n", F.xxhash64("doc_id"))
