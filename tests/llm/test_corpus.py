@@ -131,6 +131,26 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).isEmpty()
 
 
+def test_near_copies_around_the_threshold_equal_brute_force(spark):
+    """Short texts are compared whole inside tasks, the long ones (made up here) by a sample first."""
+    rng, texts = random.Random(5), []
+    for length, copies in ((120, 60), (1500, 25)):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(length)]
+        for _ in range(copies):
+            changed = set(rng.sample(range(length), rng.randrange(length // 30)))
+            texts.append(" ".join("x" + str(rng.random()) if i in changed else w for i, w in enumerate(base)))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for x in range(len(texts)):
+        for y in range(x):
+            if 100 * len(sets[x] & sets[y]) >= 85 * len(sets[x] | sets[y]):
+                low, high = sorted((want[x], want[y]))
+                want = [low if c == high else c for c in want]
+    assert 2 < len(set(want)) < len(texts)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(want))
+
+
 def test_large_group_of_near_copies_is_connected(spark):
     """1,200 copies with one word changed each are compared in several blocks."""
     words = prose(11, 200).split()
