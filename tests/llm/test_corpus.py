@@ -166,6 +166,18 @@ def test_shared_passages(docs, empty):
     assert repeated_passages(empty).isEmpty()
 
 
+def test_near_copied_and_short_paragraphs_are_found(spark):
+    """Every paragraph of 8 to 60 words comes again, those from 50 words on with one word changed."""
+    texts = []
+    for i in range(60):
+        words = prose(100 + i, (8, 20, 30, 50, 55, 60)[i % 6]).split()
+        copy = [*words[:len(words) // 2], "new", *words[len(words) // 2 + 1:]] if len(words) >= 50 else words
+        texts += [(i, prose(200 + i, 30) + "\n" + " ".join(words)), (1000 + i, " ".join(copy) + "\n" + prose(300 + i, 30))]
+    got = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i in range(60):
+        assert [tuple(p) for p in got[1000 + i].passages] == [(0, (8, 20, 30, 50, 55, 60)[i % 6], i)]
+
+
 def test_decontamination(spark, docs, rows, empty):
     item = rows[1]
     bench = spark.createDataFrame([("b", item), ("a", "zwei wörter"), ("n", None), ("e", "!?")], "item_id string, text string")
