@@ -247,6 +247,7 @@ def test_toxicity_on_held_out_and_disguised_text(spark):
     held = [r for r in score_toxicity(docs, model).collect() if r.doc_id < 400 and zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
     assert all(r.predicted == (r.doc_id % 4 == 0) for r in held)
     assert model.score("you 1d10t and m0r0n") > 0.5 and model.score("i d i o t l o s e r") > 0.5
+    assert all(model.score(f"you {a} and {b}") > 0.5 for a, b in [("idio+", "m0r0n"), ("idiiot", "moroon"), ("idio+!,", "looser")])
     assert model.score(None) == model.score("") < 0.5
     assert not score_toxicity(docs, train(docs, labels.where("false"))).where("predicted = 1").count()
 

@@ -25,7 +25,8 @@ TABLE = 1 << 20  # counters of the language model, so its size is fixed
 MIN_WEIGHT = 3.9
 _EDGE = "\n"
 _TRIM = re.compile(r"^[^\w@$!|+(*]+|[\W_]+$")
-_DISGUISED = re.compile(r"[^\W\d_][\d@$!|+(*._\-'~]+[^\W\d_]|^[\d@$!|+(*]+[^\W\d_]|[^\W\d_]\d+$|([^\W\d_])\1\1")
+_LAST = re.compile(r"[^\W_]([@$!|+(*]+)[\W_]*$")  # symbols right after a word, which may be letters of it
+_DISGUISED = re.compile(r"[^\W\d_][\d@$!|+(*._\-'~]+[^\W\d_]|^[\d@$!|+(*]+[^\W\d_]|[^\W\d_]\d+$|([^\W\d_])\1")
 
 
 def _slots(a, b, c, d):
@@ -108,22 +109,22 @@ class Model:
             self._steps[key] = math.log((wide + 5 * (pair + 0.01) / (last + 1)) / (context + 5))
         return self._steps[key]
 
-    def restore(self, word: str) -> str:
+    def restore(self, word: str, last: int = 0) -> str:
         """The likeliest plain spelling of a disguised word.
 
         Viterbi over a lattice in which every symbol may be itself, a letter
         it looks like, a parting mark or a repetition; a state is the last
-        three letters written.
+        three letters written.  Each of the ``last`` symbols stands for a letter.
         """
         best = {_EDGE * 3: (0.0, None)}  # state -> score, (letter, earlier path)
-        for symbol in word:
+        for i, symbol in enumerate(word, last - len(word)):
             options = [(c, MASKED if symbol == "*" else SWAPPED) for c in LOOKALIKES.get(symbol, "")]
             if symbol.isalpha():
                 options.append((symbol, 0.0))
             new: dict = {}
             for state, (score, path) in best.items():
                 moves = [(state[1:] + c, score + cost + self.step(state, c), (c, path)) for c, cost in options]
-                if not symbol.isalnum():
+                if i < 0 and not symbol.isalnum():
                     moves.append((state, score + PARTED, path))
                 if symbol == state[-1] or not moves or symbol.isdigit():
                     moves.append((state, score + (REPEATED if symbol == state[-1] else 4 * PARTED), path))
@@ -142,6 +143,9 @@ class Model:
         """A word, as written and restored, and its beginnings of four to six letters."""
         word = _TRIM.sub("", piece.lower())
         words = [word, self.restore(word)] if _DISGUISED.search(word) else [word]
+        if word and (found := _LAST.search(piece.lower())):
+            symbols = re.sub(r"(.)\1{2,}", r"\1\1", found[1])  # no word ends in three equal letters
+            words += [self.restore(word + symbols[:n], n) for n in range(1, len(symbols) + 1)]
         return tuple({t for w in words if w for t in (w, *(w[:k] + "-" for k in (4, 5, 6) if len(w) > k))})
 
     def pieces(self, text: str | None) -> set[str]:
