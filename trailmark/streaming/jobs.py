@@ -9,7 +9,7 @@ watermark that would drop late rows; per-record outputs use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,7 @@ from trailmark.schemas import TOPIC_EVENT_SCHEMA
 from trailmark.streaming.sinks import batch_overwrite, keyed_insert, read_sink
 from trailmark.streaming.topics import file_topic_writer
 
-LANDING_SCHEMA = ("path string, modificationTime timestamp, length bigint, content binary, "
-                  "host string, log_path string")
+LANDING_SCHEMA = "value string, host string, log_path string"
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str | None = None,
@@ -49,20 +48,36 @@ def _per_batch(summarise, store: str):
 # --- log collection -------------------------------------------------------
 
 def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of (host, path, line_no, line) from closed files under ``landing``.
+    """Stream of (host, path, file, split, line) from closed files under ``landing``.
 
     Files are laid out as ``host=<host>/log_path=<path>/<file>``.  The file
-    source lists each file once (its log is in the checkpoint), and a closed
-    file is split into numbered lines.  Rotated files must be complete before
-    they appear; appended bytes are not followed.
+    source lists each file once (its log is in the checkpoint) and reads large
+    files in splits; ``split`` is the byte at which a line's split starts.
+    Rotated files must be complete before they appear; appended bytes are not
+    followed.
     """
-    reader = spark.readStream.format("binaryFile").schema(LANDING_SCHEMA).option("pathGlobFilter", "*.txt")
+    reader = (spark.readStream.format("text").schema(LANDING_SCHEMA).option("pathGlobFilter", "*.txt")
+              .option("lineSep", "\n"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(landing)
-    lines = files.select("host", F.col("log_path").alias("path"),
-                         F.posexplode(F.split(F.decode("content", "UTF-8"), "\n")).alias("_pos", "line"))
-    return lines.select("host", "path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    return reader.load(landing).select(
+        "host", F.col("log_path").alias("path"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """(host, path, line_no, line) of one micro-batch of ``landed_lines``.
+
+    A split is read in order by one task, so a line's number is its place in
+    the split plus the line counts of the file's earlier splits.
+    """
+    rows = batch.withColumn("_id", F.monotonically_increasing_id())
+    splits = rows.groupBy("file", "split").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    # One row per split, of which the scan itself keeps a list on the driver.
+    return (rows.join(F.broadcast(splits), ["file", "split"])
+            .select("host", "path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"))
 
 
 def collect_logs(spark: SparkSession, landing: str, out: str, rejects: str, checkpoint: str,
@@ -77,7 +92,7 @@ def collect_logs(spark: SparkSession, landing: str, out: str, rejects: str, chec
     lines = landed_lines(spark, landing, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.parse_lines(batch)
+        parsed = logs.parse_lines(number_lines(batch))
         rows = (logs.raw_events(parsed, ["host", "path", "line_no", "line"])
                 .withColumn("state", logs.lane(F.col("line"))).drop("line"))
         bad = parsed.where(~F.col("_is_object")).select("host", "path", "line_no", "line")
@@ -267,7 +282,7 @@ def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehous
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        parsed = logs.parse_lines(batch)
+        parsed = logs.parse_lines(number_lines(batch))
         rows = logs.raw_events(parsed, ["host", "path", "line_no"]).drop("host", "path", "line_no")
         batch_overwrite(rejects)(parsed.where(~F.col("_is_object"))
                                  .select("host", "path", "line_no", "line"), batch_id)
