@@ -178,6 +178,25 @@ def test_near_copied_and_short_paragraphs_are_found(spark):
         assert [tuple(p) for p in got[1000 + i].passages] == [(0, (8, 20, 30, 50, 55, 60)[i % 6], i)]
 
 
+def test_equal_runs_are_reported_in_full_length(spark):
+    """Shared runs of 25 words or more inside other lines, and none of 24."""
+    sizes = [24, 25, 26, 37, 50]
+    texts = []
+    for i, n in enumerate(sizes):
+        passage = prose(400 + i, n)
+        texts += [(i, f"a{i} {prose(500 + i, 20 + i)} b{i} {passage} c{i} {prose(600 + i, 9)}"),
+                  (100 + i, f"{prose(700 + i, 30)} d{i} {passage} e{i} {prose(800 + i, 9)}")]
+    long = prose(410, 200)  # parts of long lines are near copies as a whole, so a few words around may count
+    texts += [(50, f"{prose(510, 30)} {long} {prose(610, 40)}"), (150, f"{prose(710, 60)} {long} {prose(810, 50)}")]
+    got = {r.doc_id: [tuple(p) for p in r.passages]
+           for r in repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    (start, length, first), = got.pop(150)
+    assert 50 <= start <= 60 and 260 <= start + length <= 270 and first == 50
+    del got[50]
+    assert got == {i: [(22 + i, n, i)] for i, n in enumerate(sizes) if n > 24} | {
+        100 + i: [(31, n, i)] for i, n in enumerate(sizes) if n > 24}
+
+
 def test_decontamination(spark, docs, rows, empty):
     item = rows[1]
     bench = spark.createDataFrame([("b", item), ("a", "zwei wörter"), ("n", None), ("e", "!?")], "item_id string, text string")
