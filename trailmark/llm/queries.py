@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.llm.chat import digest_conversations, format_conversations
 from trailmark.llm.decontamination import contamination_report
+from trailmark.llm.filter_audit import audit_filters
+from trailmark.llm.importance import importance_ranks
 from trailmark.llm.line_dedup import drop_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates
 from trailmark.llm.nearest import nearest_vectors
@@ -79,3 +82,20 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
     return near_duplicates(read(spark, root, "documents"), least=0.85)
+
+
+def filter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove, per language and order of application."""
+    return audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def conversation_digest(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Store ``turns`` as token ids with a loss mask and check-sum what is read back."""
+    path, tokenizer = new_folder(spark, "conversations"), tokenizer_text(BYTE_TOKENIZER)
+    format_conversations(turns, tokenizer).write.parquet(path)
+    return digest_conversations(spark, path, tokenizer)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all documents drawn to resemble the benchmark, with every document's weight."""
+    return importance_ranks(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10)
