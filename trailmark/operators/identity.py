@@ -102,11 +102,33 @@ def update_bindings(old: DataFrame, washed: DataFrame, d: str | None = None) ->
         "dt")
 
 
+def roll_bindings(before: DataFrame, washed: DataFrame, days: list[str]) -> DataFrame:
+    """Binding snapshots of consecutive ``days``, each rolled forward from the one before.
+
+    ``before`` is the snapshot left by the day before the first.  The result
+    equals one ``update_bindings`` after another: a pair changes only on days
+    with logins, so its running totals are taken over those days and each is
+    repeated until the next change.  A pair has one row per day at most.
+    """
+    logins = (washed.where(F.col("account").isNotNull()).groupBy("device_id", "account", "dt")
+              .agg(F.count_distinct("session_id").cast("double").alias("weight"), F.max("ts").alias("last_login")))
+    known = before.select("device_id", "account", F.lit("").alias("dt"), F.coalesce("weight", F.lit(0.0)).alias("weight"),
+                          "last_login")
+    pair = Window.partitionBy("device_id", "account").orderBy("dt")
+    changes = known.unionByName(logins).select(
+        "device_id", "account", F.sum("weight").over(pair).alias("weight"), F.max("last_login").over(pair).alias("last_login"),
+        F.col("dt").alias("since"), F.lead("dt").over(pair).alias("until"))
+    valid = F.filter(F.array(*map(F.lit, days)),
+                     lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return changes.select("device_id", "account", "weight", "last_login", F.explode(valid).alias("dt"))
+
+
 def new_temp_ids(spark: SparkSession, washed: DataFrame, tmpids: DataFrame) -> DataFrame:
-    """Number devices without a temporary id after the current largest id.
+    """Number devices without a temporary id after the current largest id:
+    device_id, user_id and dt, the first day the device was seen.
 
-    New devices are sorted by id in code-point order and numbered m+1, m+2,
-    ... where m is the largest existing id.  The sort is a distributed range
+    New devices are sorted by that day, then by id in code-point order, and
+    numbered m+1, m+2, ... where m is the largest existing id.  The sort is a distributed range
     sort whose result is stored once; each row's number is its partition's
     offset (from a per-partition row count, one small row per partition)
     plus its place inside the partition (``monotonically_increasing_id``),
@@ -114,10 +136,10 @@ def new_temp_ids(spark: SparkSession, washed: DataFrame, tmpids: DataFrame) -> D
     """
     from trailmark.session import materialize
     m = tmpids.agg(F.max("user_id")).first()[0] or 0
-    fresh = materialize(washed.select("device_id").distinct()
+    fresh = materialize(washed.groupBy("device_id").agg(F.min("dt").alias("dt"))
                         .join(tmpids.select("device_id"), on="device_id", how="left_anti")
-                        .orderBy("device_id"))
-    x = fresh.select("device_id", F.spark_partition_id().alias("_part"),
+                        .orderBy("dt", "device_id"))
+    x = fresh.select("device_id", "dt", F.spark_partition_id().alias("_part"),
                      F.monotonically_increasing_id().alias("_mid"))
     counts = x.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so a single ordered window over them is cheap.
@@ -126,7 +148,7 @@ def new_temp_ids(spark: SparkSession, washed: DataFrame, tmpids: DataFrame) -> D
     inside = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (x.join(F.broadcast(offsets), on="_part")
             .select("device_id",
-                    (F.lit(int(m)).cast("long") + F.col("_before") + inside + F.lit(1)).alias("user_id")))
+                    (F.lit(int(m)).cast("long") + F.col("_before") + inside + F.lit(1)).alias("user_id"), "dt"))
 
 
 def identity_components(edges: DataFrame, devices: DataFrame, max_rounds: int | None = None,

@@ -16,7 +16,8 @@ DIRECT = "直接访问"
 INTERNAL = "站内跳转"
 EXTERNAL = "外链访问"
 # Search-engine hosts whose referrals are labelled with the host itself.
-SEARCH_HOSTS = ("search.example.com", "find.example.net", "www.seekr.example", "so.example.org")
+SEARCH_HOSTS = ("www.baidu.com", "www.sogou.com", "www.biying.com", "so.360.com",
+                "search.example.com", "find.example.net", "www.seekr.example", "so.example.org")
 
 _POS_BUCKET = 1 << 16
 

@@ -19,36 +19,23 @@ def split_sessions(washed: DataFrame, gap_ms: int = SESSION_GAP_MS,
     points at or before the row, so the first segment is ``-0``, a gap of
     exactly ``gap_ms`` does not split and equal ts values share the id.
 
-    The scan runs per (dt, session, minute bucket); the last ts of the previous
-    non-empty bucket and the split counts of earlier buckets come from a small
-    per-bucket summary, so one long-running session never lands in a single
-    window partition.
+    A bucket of time is never wider than the gap, so a session can only split
+    between buckets.  The gaps are found on one row per session and bucket
+    (first and last ts, combined before the shuffle), and only buckets after a
+    split are joined back: rows of unsplit sessions need no partner, and one
+    long session spreads over its buckets.
     """
-    keys = ["dt", session_col]
-    x = washed.withColumn(BUCKET, time_bucket("ts", bucket_ms))
-    w = Window.partitionBy(*keys, BUCKET).orderBy("ts")
-    prev = F.lag("ts").over(w)
-    x = x.withColumn("_inner", (prev.isNotNull() & (F.col("ts") - prev > F.lit(gap_ms))).cast("long"))
-    # RANGE frame: rows with the same ts share the count.
-    x = x.withColumn("_local", F.sum("_inner").over(
-        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    summary = x.groupBy(*keys, BUCKET).agg(
-        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.sum("_inner").alias("_inner_total"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    prev_max = F.lag("_max").over(wb)
-    summary = summary.withColumn(
-        "_first", (prev_max.isNotNull() & (F.col("_min") - prev_max > F.lit(gap_ms))).cast("long"))
-    summary = summary.withColumn(
-        "_offset", F.coalesce(F.sum(F.col("_inner_total") + F.col("_first")).over(
-            wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    summary = summary.select(*keys, BUCKET, "_first", "_offset")
-
-    out = x.join(summary, on=[*keys, BUCKET], how="inner")
-    n = F.col("_offset") + F.col("_first") + F.col("_local")
-    out = out.withColumn("new_session_id", F.concat_ws("-", F.col(session_col), n.cast("string")))
-    cols = [c for c in washed.columns if c != "dt"] + ["new_session_id", "dt"]
-    return out.select(*cols)
+    keys, bucket = ["dt", session_col], time_bucket("ts", min(bucket_ms, gap_ms))
+    spans = (washed.groupBy(*keys, bucket.alias(BUCKET))
+             .agg(F.min("ts").alias("_min"), F.max("ts").alias("_max")))
+    order = Window.partitionBy(*keys).orderBy(BUCKET)
+    splits = (F.col("_min") - F.lag("_max").over(order) > F.lit(gap_ms)).cast("long")
+    # Sums run over all buckets up to the current one; the first has no gap before it.
+    later = (spans.withColumn("_splits", F.coalesce(splits, F.lit(0)))
+             .select(*keys, BUCKET, F.sum("_splits").over(order).alias("_n")).where("_n > 0"))
+    out = washed.withColumn(BUCKET, bucket).join(later, on=[*keys, BUCKET], how="left")
+    name = F.concat_ws("-", F.col(session_col), F.coalesce("_n", F.lit(0)).cast("string"))
+    return out.select(*[c for c in washed.columns if c != "dt"], name.alias("new_session_id"), "dt")
 
 
 def session_stats(split: DataFrame) -> DataFrame:

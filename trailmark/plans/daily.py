@@ -12,9 +12,6 @@ from trailmark.operators import clean, geo, identity, logs, sessions
 from trailmark.schemas import DETAIL_COLUMNS, LOCATED_COLUMNS, SPLIT_COLUMNS, WASHED_COLUMNS
 from trailmark.sources.tables import day_filter, exists, read_table, save_dimension, write_days
 
-STAGES = ("washed", "split", "located", "detail", "identity_rejects", "wash_rejects")
-
-
 def _path(warehouse: str, table: str) -> str:
     return os.path.join(warehouse, table)
 
@@ -27,39 +24,53 @@ def geo_dictionary_table(spark: SparkSession, root: str, warehouse: str) -> Data
     return spark.read.parquet(path)
 
 
-def build_from_raw(spark: SparkSession, raw: DataFrame, root: str, warehouse: str,
-                   d: str | None, days: list[str] | None = None) -> DataFrame:
-    """Run wash, split, locate and identity over raw rows, storing each stage.
+def store_days(df: DataFrame, warehouse: str, table: str, days: list[str] | None,
+               sort_within: list[str] | None = None) -> DataFrame:
+    """Write ``df`` into the stored ``table`` and read the same days back.
 
-    Every stage is written with dynamic partition overwrite, so only the day
-    partitions present are replaced and a rerun leaves one copy; each stage
-    is read back from its table, which also cuts the lineage between stages.
-    ``days``, when given, names the days ``raw`` holds, so only those
-    partitions are read back (and only their bindings are read) instead of
-    every stored day.
+    ``days`` are replaced as a whole, also those without rows; None replaces
+    the days that have rows.  Reading back cuts the lineage between steps.
     """
-    keep = day_filter(d) if days is None else F.col("dt").isin(*days)
+    path = _path(warehouse, table)
+    write_days(df, path, sort_within=sort_within, days=days)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    return out if days is None else out.where(F.col("dt").isin(*days))
+
+
+def build_located(raw: DataFrame, dictionary: DataFrame, ip_ranges: DataFrame, warehouse: str,
+                  days: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    """Store the washed, session-split and located rows of ``days``; returns washed and located."""
+    store_days(clean.wash_rejects(raw), warehouse, "wash_rejects", days)
+    washed = store_days(clean.wash(raw).select(*WASHED_COLUMNS), warehouse, "washed", days)
+    split = store_days(sessions.split_sessions(washed).select(*SPLIT_COLUMNS), warehouse, "split", days)
+    located = geo.enrich_location(split, dictionary, ip_ranges).select(*LOCATED_COLUMNS)
+    return washed, store_days(located, warehouse, "located", days)
 
-    def store(df: DataFrame, table: str) -> DataFrame:
-        write_days(df, _path(warehouse, table))
-        return spark.read.schema(df.schema).parquet(_path(warehouse, table)).where(keep)
 
-    store(clean.wash_rejects(raw), "wash_rejects")
-    washed = store(clean.wash(raw).select(*WASHED_COLUMNS), "washed")
-    split = store(sessions.split_sessions(washed).select(*SPLIT_COLUMNS), "split")
+def build_detail(located: DataFrame, bindings: DataFrame, registry: DataFrame, tmpids: DataFrame,
+                 warehouse: str, days: list[str] | None) -> DataFrame:
+    """Store the identified rows of ``days``, and the dropped ones with their reasons."""
+    # Two passes over the stored rows; the second reads only the seven columns that rejects keep.
+    store_days(identity.identity_rejects(located, bindings, registry, tmpids), warehouse, "identity_rejects", days)
+    resolved = identity.resolve_identity(located, bindings, registry, tmpids).select(*DETAIL_COLUMNS)
+    return store_days(resolved, warehouse, "detail", days)
+
+
+def build_from_raw(spark: SparkSession, raw: DataFrame, root: str, warehouse: str,
+                   days: list[str] | None) -> DataFrame:
+    """Run wash, split, locate and identity over raw rows, storing each stage.
+
+    ``days`` names the days to build: exactly their partitions are replaced
+    in every table, so a rerun leaves one copy, and no old rows where a day
+    has none any more.  None builds the days that ``raw`` holds.
+    """
     dictionary = geo_dictionary_table(spark, root, warehouse)
-    located = store(geo.enrich_location(split, dictionary, read_table(spark, root, "ip_ranges"))
-                    .select(*LOCATED_COLUMNS), "located")
-    bindings = read_table(spark, root, "device_bindings").where(keep)
-    resolved = identity.resolve_with_reasons(located, bindings, read_table(spark, root, "user_registry"),
-                                             read_table(spark, root, "device_tmpids"))
-    resolved = resolved.cache()
-    store(resolved.where(F.col("reason").isNotNull())
-          .select("device_id", "session_id", "ts", "event_id", "account", "backfilled", "reason", "dt"),
-          "identity_rejects")
-    detail = store(resolved.where(F.col("reason").isNull()).select(*DETAIL_COLUMNS), "detail")
-    resolved.unpersist()
-    return detail
+    _, located = build_located(raw, dictionary, read_table(spark, root, "ip_ranges"), warehouse, days)
+    bindings = read_table(spark, root, "device_bindings")
+    if days is not None:
+        bindings = bindings.where(F.col("dt").isin(*days))
+    return build_detail(located, bindings, read_table(spark, root, "user_registry"),
+                        read_table(spark, root, "device_tmpids"), warehouse, days)
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
@@ -77,7 +88,7 @@ def daily_detail_build(spark: SparkSession, root: str, warehouse: str | None = N
     """
     warehouse = _warehouse(spark, warehouse, "daily_detail")
     raw = read_table(spark, root, "app_log").where(day_filter(d))
-    return build_from_raw(spark, raw, root, warehouse, d)
+    return build_from_raw(spark, raw, root, warehouse, [d] if d else None)
 
 
 def ingest_to_daily_detail(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -91,9 +102,8 @@ def ingest_to_daily_detail(spark: SparkSession, root: str, warehouse: str | None
     events, rejects = logs.ingest(read_table(spark, root, "log_lines"))
     rejects.write.mode("overwrite").parquet(_path(warehouse, "line_rejects"))
     raw = events.drop("host", "path", "line_no").where(day_filter(d))
-    write_days(raw, _path(warehouse, "raw_from_lines"))
-    raw = spark.read.schema(raw.schema).parquet(_path(warehouse, "raw_from_lines")).where(day_filter(d))
-    return build_from_raw(spark, raw, root, warehouse, d)
+    days = [d] if d else None
+    return build_from_raw(spark, store_days(raw, warehouse, "raw_from_lines", days), root, warehouse, days)
 
 
 def completed_days(spark: SparkSession, warehouse: str) -> set[str]:
@@ -123,7 +133,7 @@ def daily_backfill_range(spark: SparkSession, root: str, warehouse: str | None =
     for d in days:
         if d in done:
             continue
-        daily_detail_build(spark, root, warehouse, d).count()
+        daily_detail_build(spark, root, warehouse, d)
         (spark.createDataFrame([(d,)], "dt string").write.mode("append")
          .parquet(_path(warehouse, "completed_days")))
     from trailmark.schemas import DETAIL_COLUMNS as cols

@@ -252,7 +252,8 @@ forest AS (
 _REF_TYPE = """CASE WHEN ref_url IS NULL THEN '直接访问'
      WHEN starts_with(ref_url, '/') THEN '站内跳转'
      WHEN regexp_extract(ref_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)
-          IN ('search.example.com', 'find.example.net', 'www.seekr.example', 'so.example.org')
+          IN ('www.baidu.com', 'www.sogou.com', 'www.biying.com', 'so.360.com',
+              'search.example.com', 'find.example.net', 'www.seekr.example', 'so.example.org')
        THEN regexp_extract(ref_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)
      ELSE '外链访问' END"""
 

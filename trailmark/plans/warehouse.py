@@ -174,7 +174,7 @@ def update_device_bindings(spark: SparkSession, root: str, d: str | None = None)
 
 def assign_temp_ids(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Temporary ids for the day's devices that have none."""
-    return identity.new_temp_ids(spark, washed(spark, root, d), read_table(spark, root, "device_tmpids"))
+    return identity.new_temp_ids(spark, washed(spark, root, d), read_table(spark, root, "device_tmpids")).drop("dt")
 
 
 def device_identity_graph(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,21 +39,34 @@ def read_days(spark: SparkSession, root: str, name: str, d1: str, d2: str) -> Da
 
 def write_days(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                partition_by: str = "dt", sort_within: list[str] | None = None,
-               compression: str = "snappy") -> None:
-    """Write ``df`` partitioned by day.
+               compression: str = "snappy", days: list[str] | None = None) -> None:
+    """Write ``df`` partitioned by day, each file ordered by ``sort_within``.
 
     ``overwrite`` replaces only the day partitions present in ``df`` (dynamic
-    partition overwrite), so rerunning a day is idempotent and leaves other
-    days untouched; ``append`` adds rows.
+    partition overwrite: new files are staged and swapped in when complete),
+    so rerunning a day is idempotent and leaves other days untouched;
+    ``append`` adds rows.
+
+    ``days`` names the days to replace.  Rows of other days are left out, and
+    a named day without rows ends up empty instead of keeping its old rows.
     """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    filled = None
+    if days is not None:
+        # The days that get rows are noted while they are written, not in a second pass.
+        filled = Observation()
+        df = df.where(F.col(partition_by).isin(*days)).observe(filled, F.collect_set(partition_by).alias("days"))
     # No shuffle by day: a day can be terabytes, so every task writes its own
     # file per day.  Sorting by the partition column first keeps one open
     # writer per task; ``sort_within`` orders rows inside each file.
     out = df.sortWithinPartitions(partition_by, *(sort_within or []))
     (out.write.mode(mode).format(fmt).option("compression", compression)
         .partitionBy(partition_by).save(path))
+    if filled is not None and mode == "overwrite":
+        nothing = spark.createDataFrame([], df.drop(partition_by).schema)
+        for day in sorted(set(days) - set(filled.get["days"])):
+            nothing.write.mode("overwrite").format(fmt).save(f"{path}/{partition_by}={day}")
 
 
 def save_dimension(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool = False) -> None:

@@ -295,6 +295,6 @@ def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehous
             return
         stored = (s.read.schema(rows.schema.add("batch_id", "long")).parquet(raw_path)
                   .where(F.col("dt").isin(days)).drop("batch_id"))
-        build_from_raw(s, stored, root, warehouse, None, days=days).count()
+        build_from_raw(s, stored, root, warehouse, days)
 
     return _start(lines, write, checkpoint, available_now, "maintain_daily_detail")
