@@ -3,7 +3,8 @@
 Every save writes a new numbered folder.  Spark puts a ``_SUCCESS`` file into
 a folder once all its rows are there, and readers take the newest folder that
 has one.  So a reader sees the table before or after a save, never in between,
-and a save cut off by a crash changes nothing.  One writer at a time.
+and a save cut off by a crash changes nothing.  One writer at a time; readers
+should be done before the table is saved twice more.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def save_version(df: DataFrame, path: str) -> None:
     new = f"{path}/v{max(versions, default=0) + 1}"
     df.write.parquet(new)
     _written.add(new)
-    for n in versions:
+    for n in sorted(versions)[:-1]:  # the last one may still be read
         old = f"{path}/v{n}"
         if old in _written:
             fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old), True)

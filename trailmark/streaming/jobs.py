@@ -3,8 +3,8 @@
 Every job is a checkpointed Structured Streaming query.  Counts that must
 hold whatever the lateness of a row are kept as per-batch partial results
 (``batch_overwrite``) and summed when read, instead of relying on a
-watermark that would drop late rows; per-record outputs use
-``keyed_insert`` so replayed records land once.
+watermark that would drop late rows; per-record outputs pass through
+``consumed.once``, so replayed records land once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trailmark.functions.text import has_non_space
 from trailmark.operators import logs
 from trailmark.schemas import TOPIC_EVENT_SCHEMA
-from trailmark.streaming.sinks import batch_overwrite, keyed_insert, read_sink
+from trailmark.sources.versions import read_version
+from trailmark.streaming.consumed import RECORD, after_offsets, once, upsert_offsets
+from trailmark.streaming.sinks import batch_overwrite, read_sink, write_batch
 from trailmark.streaming.topics import file_topic_writer
 
 LANDING_SCHEMA = "value string, host string, log_path string"
@@ -129,61 +131,52 @@ def extract_topic_events(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"), is_obj.alias("parsed"))
 
 
-def topic_to_table(records: DataFrame, table: str, rejected: str, checkpoint: str,
+def topic_to_table(records: DataFrame, table: str, rejected: str, consumed: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Insert the extracted fields of each record once, keyed by its
-    (topic, partition, offset); unparseable records are counted per batch."""
-    keys = ["topic", "partition", "offset"]
-    insert = keyed_insert(table, keys, floor_col="offset")
-    count_bad = batch_overwrite(rejected)
+    (topic, partition, offset).  ``rejected`` counts the unparseable records,
+    each once, and ``consumed`` records what was read (see ``consumed.once``)."""
+    def write(fresh: DataFrame, batch: str) -> None:
+        ex = extract_topic_events(fresh)
+        write_batch(ex.where(F.col("parsed")).drop("parsed"), table, batch)
+        write_batch(ex.where(~F.col("parsed")).agg(F.count(F.lit(1)).alias("unparseable")), rejected, batch)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ex = extract_topic_events(batch)
-        insert(ex.where(F.col("parsed")).drop("parsed"), batch_id)
-        bad = ex.where(~F.col("parsed")).dropDuplicates(keys).agg(F.count(F.lit(1)).alias("unparseable"))
-        count_bad(bad, batch_id)
-
-    return _start(records, write, checkpoint, available_now, "topic_to_table")
+    return _start(records, once(consumed, write), checkpoint, available_now, "topic_to_table")
 
 
-def uppercase_topic(records: DataFrame, dest: str, checkpoint: str,
+def uppercase_topic(records: DataFrame, dest: str, consumed: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Copy each source record once to the destination, value upper-cased
     (full Unicode mapping), unkeyed, keyed in the sink by source position."""
-    out = records.select(F.col("partition").alias("source_partition"),
-                         F.col("offset").alias("source_offset"),
-                         F.lit(None).cast("string").alias("key"), F.upper("value").alias("value"))
-    insert = keyed_insert(dest, ["source_partition", "source_offset"], floor_col="source_offset")
-    return _start(out, insert, checkpoint, available_now, "uppercase_topic")
+    def write(fresh: DataFrame, batch: str) -> None:
+        write_batch(fresh.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                                 F.lit(None).cast("string").alias("key"), F.upper("value").alias("value")), dest, batch)
+
+    return _start(records, once(consumed, write), checkpoint, available_now, "uppercase_topic")
 
 
 def track_offsets(records: DataFrame, offsets: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Upsert the largest consumed offset per topic partition.
+    """Keep one row per topic partition in ``offsets``: the largest offset consumed."""
+    return _start(after_offsets(records, read_offsets(records.sparkSession, offsets)),
+                  lambda batch, _: upsert_offsets(batch, offsets), checkpoint, available_now, "track_offsets")
 
-    Each batch writes its own per-partition maximum; reading takes the
-    maximum over batches, so replays never lower a stored offset and a batch
-    touches only the partitions it saw.
-    """
-    key = F.concat_ws("-", "topic", F.col("partition").cast("string")).alias("topic_partition")
-    return _start(records, _per_batch(lambda b: b.groupBy(key).agg(F.max("offset").alias("offset")),
-                                      offsets), checkpoint, available_now, "track_offsets")
 
+def read_offsets(spark: SparkSession, offsets: str) -> DataFrame | None:
+    """The stored offsets table (topic_partition, offset); None before the first batch."""
+    return read_version(spark, offsets)
 
-def read_offsets(spark: SparkSession, offsets: str) -> DataFrame:
-    """The stored offsets table: one row per topic partition."""
-    return (read_sink(spark, offsets).groupBy("topic_partition")
-            .agg(F.max("offset").alias("offset")))
 
-
-def topic_event_counts(records: DataFrame, store: str, checkpoint: str,
+def topic_event_counts(records: DataFrame, store: str, consumed: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Store each parsed record once with its 10-minute window of record time."""
-    ex = extract_topic_events(records).where(F.col("parsed"))
     win = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("record_ts")) / 600) * 600)
-    out = ex.select("topic", "partition", "offset", "eventid", "deviceid", win.alias("window_start"))
-    insert = keyed_insert(store, ["topic", "partition", "offset"], floor_col="offset")
-    return _start(out, insert, checkpoint, available_now, "topic_event_counts")
+
+    def write(fresh: DataFrame, batch: str) -> None:
+        write_batch(extract_topic_events(fresh).where(F.col("parsed"))
+                    .select(*RECORD, "eventid", "deviceid", win.alias("window_start")), store, batch)
+
+    return _start(records, once(consumed, write), checkpoint, available_now, "topic_event_counts")
 
 
 def read_topic_event_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -1,15 +1,10 @@
 """Micro-batch sinks with exactly-once results on top of at-least-once
 delivery.
 
-Structured Streaming may re-run a micro-batch after a failure, and message
-topics replay records after a consumer restart.  Two sinks make both
-harmless:
-
-* ``batch_overwrite`` stores each micro-batch under its own ``batch_id``
-  partition and overwrites it when the batch is re-run, so a retry replaces
-  rather than repeats.
-* ``keyed_insert`` additionally drops rows whose key is already stored (by
-  an earlier batch), so replayed copies of a record land once.
+Structured Streaming may re-run a micro-batch after a failure.  Each
+micro-batch is stored under its own ``batch_id`` partition and overwritten
+when it is re-run, so a retry replaces rather than repeats.  Records that a
+topic replays later are left out by ``streaming.consumed.once``.
 """
 
 from __future__ import annotations
@@ -31,42 +26,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
+    """Store ``df`` as the rows of one batch, replacing an earlier attempt at it."""
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (df.withColumn("batch_id", F.lit(batch_id))
        .write.mode("overwrite").partitionBy("batch_id").parquet(path))
 
 
 def batch_overwrite(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function storing each micro-batch idempotently."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, path, batch_id)
-    return write
-
-
-def keyed_insert(path: str, keys: list[str],
-                 floor_col: str | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function inserting rows whose ``keys`` are not yet stored.
-
-    Copies inside the batch are collapsed; keys stored by other batches are
-    removed with an anti-join.  The batch's own earlier attempt is ignored,
-    so a re-run batch writes the same rows again.  ``floor_col`` names a key
-    column (such as a record offset) whose stored copy equals the batch's
-    value: only stored keys at or above the batch's smallest value can match,
-    so that bound is pushed into the scan of the stored keys and older files
-    and row groups are skipped, with the same result.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        fresh = df.dropDuplicates(keys)
-        if _exists(spark, path):
-            stored = spark.read.parquet(path).where(F.col("batch_id") != F.lit(batch_id))
-            if floor_col is not None:
-                low = df.agg(F.min(floor_col)).first()[0]
-                if low is not None:
-                    stored = stored.where(F.col(floor_col) >= F.lit(low))
-            fresh = fresh.join(stored.select(*keys), on=keys, how="left_anti")
-        _write_batch(fresh, path, batch_id)
+        write_batch(df, path, batch_id)
     return write
 
 

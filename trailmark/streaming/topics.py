@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.streaming.sinks import _write_batch
+from trailmark.streaming.sinks import write_batch
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
                  "timestamp timestamp")
@@ -67,13 +67,13 @@ def file_topic_writer(path: str, topic: str, partitions: int = 8) -> Callable[[D
                            + F.monotonically_increasing_id())
                .select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value",
                        F.current_timestamp().alias("timestamp")))
-        _write_batch(out, path, batch_id)
+        write_batch(out, path, batch_id)
     return write
 
 
 def kafka_topic_sink(df: DataFrame, bootstrap: str, topic: str, checkpoint: str):
-    """Publish ``key``/``value`` rows to Kafka (at-least-once; readers
-    deduplicate on the ``source`` header carried in the value's key)."""
+    """Publish ``key``/``value`` rows to Kafka.  Delivery is at least once: a batch
+    that is repeated after a failure publishes its records again."""
     return (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
             .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
             .option("topic", topic).option("checkpointLocation", checkpoint).start())
