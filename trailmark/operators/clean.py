@@ -18,10 +18,11 @@ def day_start_ms(dt: str | Column) -> Column:
     return F.unix_timestamp(F.to_timestamp(c, "yyyy-MM-dd")).cast("long") * 1000
 
 
-def normalize_log(raw: DataFrame) -> DataFrame:
+def normalize_log(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rename raw keys to warehouse names; an all-space account becomes NULL.
 
-    Other accounts stay untouched (no trimming), so a tab survives.
+    Other accounts stay untouched (no trimming), so a tab survives.  ``keep``
+    names further columns to pass on.
     """
     cols = []
     for src, dst in WASH_RENAMES.items():
@@ -29,7 +30,7 @@ def normalize_log(raw: DataFrame) -> DataFrame:
         if src == "account":
             c = F.when(~space_blank(c), c)
         cols.append(c.alias(dst))
-    return raw.select(*cols, "dt")
+    return raw.select(*cols, "dt", *(keep or []))
 
 
 def wash_reason(raw: DataFrame) -> Column:

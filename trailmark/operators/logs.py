@@ -3,7 +3,7 @@ line counts and their reconciliation with the hosts' own reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.text import unicode_blank
@@ -108,6 +108,46 @@ def line_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_cnt")))
 
 
+def lost_line_ranges(lines: DataFrame, reports: DataFrame, bucket: int = 1 << 16) -> DataFrame:
+    """Runs of line numbers of each file that never landed.
+
+    A file goes from line 1 to its largest landed number, or to the largest
+    count its host reports for the same type and date if that is more.  A
+    reported type and date without any file is missing as a whole (path NULL).
+
+    Line numbers are cut into buckets: gaps inside a bucket come from
+    neighbouring lines there, gaps between buckets from one row per bucket, so
+    a file of any length spreads over tasks.
+    """
+    log_type, log_date = file_type_and_date(F.col("path"))
+    log_type = F.when(log_date.isNotNull(), log_type)
+    file, at = ["host", "path"], F.floor(F.col("line_no") / F.lit(bucket))
+    rows = lines.select(*file, "line_no", at.alias("_at")).where("line_no > 0")
+    before = F.lag("line_no").over(Window.partitionBy(*file, "_at").orderBy("line_no"))
+    inside = rows.withColumn("_before", before).where("line_no > _before + 1")
+    inside = inside.select(*file, (F.col("_before") + 1).alias("from_line"), (F.col("line_no") - 1).alias("to_line"))
+
+    named = ["host", "log_type", "log_date"]
+    told = (reports.groupBy(F.col("log_server_name").alias("host"), "log_type", "log_date")
+            .agg(F.max("line_cnt").alias("told")))
+    files = (lines.groupBy(*file).agg(F.max("line_no").alias("landed"))
+             .withColumns({"log_type": log_type, "log_date": log_date}))
+    # One row per bucket with lines, and one behind the last line of a file that goes on beyond them.
+    ends = rows.groupBy(*file, "_at").agg(F.min("line_no").alias("_low"), F.max("line_no").alias("_high"))
+    cut = files.join(told, named).where("told > 0 AND told > landed")
+    ends = ends.unionByName(cut.select(*file, F.lit(None).cast("long").alias("_at"), (F.col("told") + 1).alias("_low"),
+                                       F.lit(0).cast("long").alias("_high")))
+    reached = F.max("_high").over(Window.partitionBy(*file).orderBy("_low", "_high").rowsBetween(Window.unboundedPreceding, -1))
+    between = ends.select(*file, (F.coalesce(reached, F.lit(0)) + 1).alias("from_line"), (F.col("_low") - 1).alias("to_line"))
+    found = (inside.unionByName(between.where("from_line <= to_line"))
+             .join(files.select(*file, "log_type", "log_date"), file))
+    unseen = (told.where("told > 0").join(files, named, "left_anti")
+              .select(*named, F.lit(None).cast("string").alias("path"), F.lit(1).cast("long").alias("from_line"),
+                      F.col("told").alias("to_line")))
+    return found.unionByName(unseen).select("host", "path", "log_type", "log_date", "from_line", "to_line",
+                                            (F.col("to_line") - F.col("from_line") + 1).alias("lines"))
+
+
 def reconcile(reports: DataFrame, landed: DataFrame) -> DataFrame:
     """Reported (largest report) against landed counts per server, type, date."""
     keys = ["log_server_name", "log_type", "log_date"]

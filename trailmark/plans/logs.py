@@ -52,3 +52,8 @@ def line_count_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Reported against landed line counts per server, type and date."""
     return logs.reconcile(read_table(spark, root, "line_reports"),
                           logs.line_counts(read_table(spark, root, "log_lines")))
+
+
+def lost_line_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Line ranges of the collector hosts' files that never landed, to be sent again."""
+    return logs.lost_line_ranges(read_table(spark, root, "log_lines"), read_table(spark, root, "line_reports"))

@@ -628,3 +628,71 @@ SELECT host, path, line_no,
 FROM log_lines
 WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
 """
+
+LOST_LINE_RANGES = """
+WITH named AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS name FROM (SELECT host, path, line_no FROM log_lines)),
+files AS (
+  SELECT host, path, CASE WHEN regexp_full_match(name, '.*\\.[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN name[1:len(name) - 11] END AS log_type,
+         CASE WHEN regexp_full_match(name, '.*\\.[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN right(name, 10) END AS log_date,
+         max(line_no) AS landed
+  FROM named GROUP BY ALL
+),
+told AS (SELECT log_server_name AS host, log_type, log_date, max(line_cnt) AS told FROM line_reports GROUP BY ALL),
+spans AS (
+  SELECT f.host, f.path, f.log_type, f.log_date, greatest(landed, told) AS n
+  FROM files f LEFT JOIN told t ON f.host = t.host AND f.log_type = t.log_type AND f.log_date = t.log_date
+  UNION ALL
+  SELECT t.host, NULL, t.log_type, t.log_date, told FROM told t ANTI JOIN files f
+    ON f.host = t.host AND f.log_type = t.log_type AND f.log_date = t.log_date
+),
+numbers AS (SELECT s.*, unnest(range(1, n + 1)) AS line_no FROM spans s),
+lost AS (
+  SELECT *, line_no - row_number() OVER (PARTITION BY host, path, log_type, log_date ORDER BY line_no) AS run
+  FROM numbers n ANTI JOIN log_lines l ON l.host = n.host AND l.path = n.path AND l.line_no = n.line_no
+)
+SELECT host, path, log_type, log_date, min(line_no) AS from_line, max(line_no) AS to_line, count(*) AS lines
+FROM lost GROUP BY host, path, log_type, log_date, run
+"""
+
+RELATED_PRODUCTS = _with(_WASHED, _SPLIT) + """,
+held AS (
+  SELECT DISTINCT dt, new_session_id, properties['productId'] AS product_id FROM split
+  WHERE event_id IN ('productView', 'addCart') AND properties['productId'] IS NOT NULL
+),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_id, count(*) AS together
+  FROM held a JOIN held b ON a.dt = b.dt AND a.new_session_id = b.new_session_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY together DESC, related_id) AS INT) AS rank FROM pairs)
+SELECT product_id, rank, related_id, together,
+       together / (SELECT count(*) FROM held h WHERE h.product_id = r.product_id) AS share
+FROM ranked r WHERE rank <= 10
+"""
+
+TRAFFIC_CUBE = _DETAIL_WITH + """
+SELECT dt, concat_ws(',', CASE WHEN grouping(province) = 0 THEN 'province' END, CASE WHEN grouping(os) = 0 THEN 'os' END,
+                     CASE WHEN grouping(channel) = 0 THEN 'channel' END,
+                     CASE WHEN grouping(app_version) = 0 THEN 'app_version' END) AS dims,
+       province, os, channel, app_version, count(DISTINCT guid) AS users, count(DISTINCT device_id) AS devices,
+       count(DISTINCT new_session_id) AS sessions, count(*) AS events,
+       count(*) FILTER (event_id = 'pageView') AS page_views, count(*) FILTER (event_id = 'submitOrder') AS orders
+FROM (SELECT *, lower(os_name) AS os, release_channel AS channel FROM detail)
+GROUP BY dt, CUBE (province, os, channel, app_version)
+"""
+
+REPAIR_EVENT_DAYS = """
+WITH kept AS (
+  SELECT * EXCLUDE (dt, properties), list_sort(map_entries(properties)) AS entries, min(dt) AS filed_dt, count(*) AS deliveries
+  FROM app_log
+  WHERE trim(eventid, ' ') <> '' AND trim(sessionid, ' ') <> '' AND trim(deviceid, ' ') <> ''
+    AND properties IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY ALL
+)
+SELECT CASE WHEN trim(account, ' ') = '' THEN NULL ELSE account END AS account, appid AS app_id, appversion AS app_version,
+       carrier, deviceid AS device_id, devicetype AS device_type, eventid AS event_id, ip, latitude, longitude,
+       nettype AS net_type, osname AS os_name, osversion AS os_version, map_from_entries(entries) AS properties,
+       releasechannel AS release_channel, resolution, sessionid AS session_id, "timestamp" AS ts,
+       strftime(make_timestamp("timestamp" * 1000), '%Y-%m-%d') AS dt, filed_dt, deliveries
+FROM kept
+"""
