@@ -77,6 +77,8 @@ class PieceIds(dict):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.words = PreTokens(self.tokenizer, limit // 2)
         self.by_word = bool(self.tokenizer.model.end_of_word_suffix)
+        self.packed, self.space = self.words.packed, self.words.symbols[32]
+        self.tokenize = self.words.model.tokenize
 
     def whole(self, text: str) -> bytes:
         """Ids of a text as the library gives them."""
@@ -85,7 +87,9 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         # Pieces are keyed without their leading space; a line break stays.
         text = piece if piece[:1] == "\n" else " " + piece
-        if PLAIN.fullmatch(piece) is None or "<|" in piece:
+        if not self.by_word and piece.isascii() and piece.isalpha():  # one pre-token, by far the most frequent case
+            ids = b"".join([self.packed[t.id] for t in self.tokenize(self.space + piece)])
+        elif PLAIN.fullmatch(piece) is None or "<|" in piece:
             ids = self.whole(text)
         elif self.by_word:
             ids = b"".join([self.words[w] for w in WORD_RULE.findall(text.lower())])
