@@ -172,6 +172,12 @@ def _may_link(s: np.ndarray, t: np.ndarray, least: float) -> bool:
     return both >= (least - 4 * math.sqrt(least * (1 - least) / either)) * either
 
 
+def _common(s: np.ndarray, t: np.ndarray) -> int:
+    """How many values two sorted arrays of distinct values share."""
+    at = np.searchsorted(t, s)
+    return int(np.count_nonzero(t[np.minimum(at, len(t) - 1)] == s))
+
+
 def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
     """Pairs that connect what is linked in the group but not connected yet.
 
@@ -180,7 +186,7 @@ def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
     """
     node, label = g["node"].tolist(), g["label"].tolist()
     hashes = [np.frombuffer(h, np.uint64) for h in g["hashes"]]
-    sets = [frozenset(h.tolist()) if len(h) < SAMPLE else None for h in hashes]
+    whole = [len(h) < SAMPLE for h in hashes]
     root = {x: x for x in label}
     hundredths = round(least * 100)
 
@@ -195,12 +201,12 @@ def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
             one, other = find(label[x]), find(label[y])
             if one == other:
                 continue
-            if sets[x] is None or sets[y] is None:
+            if not (whole[x] and whole[y]):
                 if _may_link(hashes[x], hashes[y], least):
                     out.append((node[x], node[y]))
                 continue
-            both = len(sets[x] & sets[y])
-            if 100 * both >= hundredths * (len(sets[x]) + len(sets[y]) - both):
+            both = _common(hashes[x], hashes[y])
+            if 100 * both >= hundredths * (len(hashes[x]) + len(hashes[y]) - both):
                 root[one] = other
                 out.append((node[x], node[y]))
     return out
