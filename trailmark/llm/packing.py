@@ -39,36 +39,44 @@ def pack_vectors(tokens: np.ndarray, prompts: np.ndarray, limits: Limits) -> Ite
     if min(limits.tokens, limits.segments, limits.loss_tokens) < 1:
         raise ValueError("every limit must be at least 1")
     start, left = np.zeros(len(tokens), np.int64), tokens.astype(np.int64)
-    prompt = np.minimum(prompts, tokens).astype(np.int64)
-    loss = left - prompt
+    loss = left - np.minimum(prompts, tokens)
     size = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    alive = np.flatnonzero(left)
-    while len(alive):
+    # Examples of equal demand are interchangeable, so each demand is scored once.
+    demands, kind = np.unique(np.stack([left, loss]), axis=1, return_inverse=True)
+    n, m = demands
+    order = np.argsort(kind.reshape(-1), kind="stable")
+    waiting = [x.tolist()[::-1] for x in np.split(order, np.cumsum(np.bincount(kind.reshape(-1), minlength=len(n)))[:-1])]
+    known = {d: i for i, d in enumerate(zip(n.tolist(), m.tolist(), strict=True))}
+    open_ = n > 0
+    while open_.any():
         room, loss_room, seats, seq = limits.tokens, limits.loss_tokens, limits.segments, []
-        while room and seats and len(alive):
-            n, m = left[alive], loss[alive]
-            fits = (n <= room) & (m <= loss_room)
-            long = int(np.argmax(n))
+        while room and seats and open_.any():
+            fits = open_ & (n <= room) & (m <= loss_room)
+            long = int(np.argmax(np.where(open_, n, -1)))
             if fits.any() and (seq or n[long] <= limits.tokens):
                 w = np.array([room, seats, loss_room]) / size / size
-                score = np.where(fits, n * w[0] + w[1] + m * w[2], -1.0)
-                at = int(np.argmax(score))
+                at = int(np.argmax(np.where(fits, n * w[0] + w[1] + m * w[2], -1.0)))
                 take = int(n[at])
             else:
-                at, i = long, alive[long]
+                at = long
                 # Prompt tokens are free of loss; after them the loss limit holds.
                 take = min(room, int(n[at]), int(n[at] - m[at]) + loss_room)
                 if take < MIN_CUT and seq:
                     break
-            i = alive[at]
-            seq.append((int(i), int(start[i]), take))
-            free = max(0, int(n[at] - m[at]))
+            i = waiting[at].pop()
+            open_[at] = bool(waiting[at])
+            seq.append((i, int(start[i]), take))
+            bearing = max(0, take - max(0, int(n[at] - m[at])))
             start[i] += take
-            left[i] -= take
-            loss[i] -= max(0, take - free)
-            room, seats, loss_room = room - take, seats - 1, loss_room - max(0, take - free)
-            if not left[i]:
-                alive = np.delete(alive, at)
+            rest = (int(n[at]) - take, int(m[at]) - bearing)
+            room, seats, loss_room = room - take, seats - 1, loss_room - bearing
+            if rest[0]:
+                if rest not in known:
+                    known[rest] = len(waiting)
+                    waiting.append([])
+                    n, m, open_ = np.append(n, rest[0]), np.append(m, rest[1]), np.append(open_, False)
+                waiting[known[rest]].append(i)
+                open_[known[rest]] = True
         yield seq
 
 

@@ -12,7 +12,7 @@ from trailmark.llm.importance import importance_ranks
 from trailmark.llm.line_dedup import drop_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates
 from trailmark.llm.nearest import nearest_vectors
-from trailmark.llm.packing import pack_documents
+from trailmark.llm.packing import Limits, pack_documents
 from trailmark.llm.passages import repeated_passages
 from trailmark.llm.pieces import tokenizer_text
 from trailmark.llm.sharding import shard_by_size
@@ -21,6 +21,8 @@ from trailmark.llm.token_counts import count_tokens
 from trailmark.llm.token_files import read_token_files, write_token_files
 from trailmark.llm.toxicity import score_toxicity, train
 
+# Sequences of up to 2048 tokens, however short the documents in them.
+FULL = Limits(tokens=2048, segments=2048, loss_tokens=2048)
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -44,7 +46,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut and packed into training sequences of 2048 tokens."""
-    return pack_documents(read(spark, root, "documents"), tokenizer_text(WORD_TOKENIZER), end_id=1, with_ids=False)
+    return pack_documents(read(spark, root, "documents"), tokenizer_text(WORD_TOKENIZER), end_id=1, limits=FULL, with_ids=False)
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
