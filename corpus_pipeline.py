@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from trailmark.llm.decontamination import without_contaminated
 from trailmark.llm.line_dedup import drop_repeated_lines
 from trailmark.llm.near_dedup import without_near_duplicates
-from trailmark.llm.packing import pack_documents
+from trailmark.llm.packing import Limits, pack_documents
 from trailmark.llm.pieces import tokenizer_text
 from trailmark.llm.storage import read, stored
-from trailmark.llm.toxicity import score_toxicity, train
+from trailmark.llm.toxicity import train, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
-    model = train(docs, read(spark, root, "labels"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return without_toxic(docs, train(docs, read(spark, root, "labels")))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,7 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, cut and placed in sequences of 2048."""
-    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), end_id=1)
+    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), end_id=1,
+                          limits=Limits(tokens=2048, segments=2048, loss_tokens=2048))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -22,7 +23,7 @@ from trailmark.llm.sharding import shard_by_size
 from trailmark.llm.storage import new_folder
 from trailmark.llm.token_counts import count_tokens
 from trailmark.llm.token_files import pack_values, read_token_files, unpack_values, write_token_files
-from trailmark.llm.toxicity import score_toxicity, train
+from trailmark.llm.toxicity import score_toxicity, train, without_toxic
 
 SCHEMA = "doc_id long, text string, lang string, _row string"  # one name clashes with a helper column
 
@@ -106,7 +107,15 @@ def test_packing_obeys_all_limits(docs, rows):
         ends = np.cumsum([k for _, k in sorted(pieces)])
         assert [s for s, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] == n[i]
     assert len(seen) == np.count_nonzero(n)
+    start = time.time()  # very many short examples fill their sequences, and quickly
+    short = np.repeat([1, 4], 50_000)
+    packed = list(pack_vectors(short, np.zeros(len(short), int), Limits(segments=2048)))
+    assert len(packed) == -(-short.sum() // 2048) and time.time() - start < 10
     out = pack_documents(docs, tokenizer_text("word_bpe_49k.json"), end_id=1, window=3000).toPandas()
+    ids = {d: np.array([*encoded("word_bpe_49k.json", t), 1], "<u4") for d, t, *_ in rows[0] if d is not None}
+    for p in out[out["doc_id"].notna()].itertuples():
+        whole = ids[int(p.doc_id)]
+        assert p.doc_tokens == len(whole) and p.ids_crc32 == zlib.crc32(whole[p.start:p.start + p.length].tobytes())
     assert out["length"].sum() == sum(len(encoded("word_bpe_49k.json", t)) + 1 for _, t, *_ in rows[0])
     for _, g in out.sort_values("offset").groupby("sequence_id"):
         assert (g["offset"] == g["length"].cumsum() - g["length"]).all() and g["length"].sum() <= 2048
@@ -268,6 +277,13 @@ def test_toxicity_on_held_out_and_disguised_text(spark):
     assert model.score("you 1d10t and m0r0n") > 0.5 and model.score("i d i o t l o s e r") > 0.5
     assert all(model.score(f"you {a} and {b}") > 0.5 for a, b in [("idio+", "m0r0n"), ("idiiot", "moroon"), ("idio+!,", "looser")])
     assert model.score(None) == model.score("") < 0.5
+    start = time.time()  # very long words take time in proportion to their length
+    for word in ("a" + "-" * 50_000 + "b" + "-" * 50_000 + "c", "idiot" + "@$" * 50_000, "a-+" * 33_000 + "b", "ab" * 50_000):
+        assert model.score(word) < 0.5 or "idiot" in word
+    assert time.time() - start < 2
+    clashing = docs.withColumns({"score": F.lit("mine"), "predicted": F.lit(7)})
+    kept = without_toxic(clashing, model)
+    assert kept.columns == clashing.columns and {(r.score, r.predicted) for r in kept.collect()} == {("mine", 7)}
     assert not score_toxicity(docs, train(docs, labels.where("false"))).where("predicted = 1").count()
 
 

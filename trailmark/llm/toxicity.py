@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.storage import stored
@@ -24,19 +24,34 @@ TABLE = 1 << 20  # counters of the language model, so its size is fixed
 # A term tells something when it is about 50 times as frequent in toxic documents.
 MIN_WEIGHT = 3.9
 _EDGE = "\n"
-_TRIM = re.compile(r"^[^\w@$!|+(*]+|[\W_]+$")
-_LAST = re.compile(r"[^\W_]([@$!|+(*]+)[\W_]*$")  # symbols right after a word, which may be letters of it
-_DISGUISED = re.compile(r"[^\W\d_][\d@$!|+(*._\-'~]+[^\W\d_]|^[\d@$!|+(*]+[^\W\d_]|[^\W\d_]\d+$|([^\W\d_])\1")
-
-
-def _slots(a, b, c, d):
-    """Table slots of a character with three, and with one, before it, and of both contexts."""
-    a, b, c, d = (np.asarray(x, np.uint64) for x in (a, b, c, d))
-    with np.errstate(over="ignore"):
-        wide = (a * np.uint64(1000003) + b) * np.uint64(1000003) + c
-        keys = [wide * np.uint64(1000003) + d, wide + np.uint64(0x5BD1E995), c * np.uint64(8191) + d + np.uint64(77 << 40),
-                c + np.uint64(99 << 40)]
-        return [((k * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64) for k in keys]
+LONGEST = 200  # characters of a written word; what is longer without white space is a row of words
+_LEFT = re.compile(r"[^\w@$!|+(*]+")
+_TAIL = re.compile(r"[@$!|+(*]+")  # symbols right after a word, which may be letters of it
+_DISGUISED = re.compile(r"[^\W\d_][\d@$!|+(*._\-'~]+[^\W\d_]|^[\d@$!|+(*]+[^\W\d_]|[^\W\d_]\d+$|([^\W\d_])\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1+")
+_RUN = re.compile(r"(.)\1{2,}", re.DOTALL)  # no word has three equal characters in a row
+
+
+def _trim(piece: str) -> tuple[str, str]:
+    """A word without the symbols around it, and those after it."""
+    end = len(piece)
+    while end and not piece[end - 1].isalnum():
+        end -= 1
+    start = found.end() if (found := _LEFT.match(piece, 0, end)) else 0
+    return piece[start:end], piece[end:]
+
+def _slots(a, b, c, d) -> list:
+    """Table slots of a character with three, and with one, before it, and of both contexts.
+
+    Takes 64-bit arrays, or plain integers, which are much faster one by one.
+    """
+    low = (1 << 64) - 1
+    one = isinstance(a, int)
+    number, cut = (int, lambda k: k & low) if one else (np.uint64, lambda k: k)
+    wide = cut((a * number(1000003) + b) * number(1000003) + c)
+    keys = [wide * number(1000003) + d, wide + number(0x5BD1E995), c * number(8191) + d + number(77 << 40),
+            c + number(99 << 40)]
+    return [cut(k * number(0x9E3779B97F4A7C15)) >> number(44) for k in keys]
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +68,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _trimmed(seen: Counter) -> pd.DataFrame:
     out: Counter = Counter()
     for word, n in seen.items():
-        word = _TRIM.sub("", word)
+        word = _trim(word)[0]
         if word.isalpha():
             out[word] += n
     return pd.DataFrame(list(out.items()), columns=["word", "n"])
@@ -69,8 +84,8 @@ def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             c = text[:-1]
             b = np.where(c == edge, edge, np.roll(text, 1)[:-1])
             a = np.where(b == edge, edge, np.roll(text, 2)[:-1])
-            for slot in _slots(a, b, c, text[1:]):
-                table += np.bincount(slot, n, TABLE)
+            for slot in _slots(*[x.astype(np.uint64) for x in (a, b, c, text[1:])]):
+                table += np.bincount(slot.astype(np.int64), n, TABLE)
     at = np.flatnonzero(table)
     yield pd.DataFrame({"slot": at, "n": table[at]})
 
@@ -96,16 +111,23 @@ class Model:
     table: np.ndarray
     weights: dict[str, float] = field(default_factory=dict)
     bias: float = 0.0
+    stems: set[tuple[str, int]] = field(default_factory=set)  # known words without their last letters, and how many
+    _terms: dict = field(default_factory=dict)
     _steps: dict = field(default_factory=dict)
     _found: dict = field(default_factory=dict)
 
+    def learn(self, weights: dict[str, float]) -> None:
+        """Take over the known terms and their weights."""
+        self.weights = weights
+        self.stems = {(t[:-n], n) for t in weights if t[-1] != "-" for n in range(1, len(t) - 1)}
+
     def step(self, before: str, char: str) -> float:
         """Log probability of ``char`` after three characters."""
         key = before + char
         if key not in self._steps:
             if len(self._steps) > 300_000:
                 self._steps.clear()
-            wide, context, pair, last = (float(self.table[int(s)]) for s in _slots(*map(ord, key)))
+            wide, context, pair, last = (float(self.table[s]) for s in _slots(*map(ord, key)))
             self._steps[key] = math.log((wide + 5 * (pair + 0.01) / (last + 1)) / (context + 5))
         return self._steps[key]
 
@@ -140,12 +162,38 @@ class Model:
         return "".join(reversed(letters))
 
     def terms(self, piece: str) -> tuple[str, ...]:
-        """A word, as written and restored, and its beginnings of four to six letters."""
-        word = _TRIM.sub("", piece.lower())
-        words = [word, self.restore(word)] if _DISGUISED.search(word) else [word]
-        if word and (found := _LAST.search(piece.lower())):
-            symbols = re.sub(r"(.)\1{2,}", r"\1\1", found[1])  # no word ends in three equal letters
-            words += [self.restore(word + symbols[:n], n) for n in range(1, len(symbols) + 1)]
+        """A word, as written and restored, and its beginnings of four to six letters.
+
+        A doubled letter is a repetition when the word is unknown as written
+        but known without it.  Symbols after a word are letters when a known
+        word lacks just as many.
+        """
+        piece = piece.lower()
+        if len(piece) > LONGEST:
+            piece = _RUN.sub(r"\1\1", piece)
+        if len(piece) > LONGEST:
+            return tuple({t for part in re.split(r"[\W_]+", piece) for t in self._beginnings([part])})
+        word, after = _trim(piece)
+        words = [word]
+        if _DISGUISED.search(word):
+            words.append(self.restore(word))
+        elif self.weights and word not in self.weights and _DOUBLED.search(word) and _DOUBLED.sub(r"\1", word) in self.weights:
+            words.append(self.restore(word))
+        if after and self.stems and (found := _TAIL.match(after)):
+            symbols, spelt = _RUN.sub(r"\1\1", found[0]), words[-1]
+            words += [self.restore(word + symbols[:n], n) for n in range(1, len(symbols) + 1) if (spelt, n) in self.stems]
+        return self._beginnings(words)
+
+    def noted_terms(self, piece: str) -> tuple[str, ...]:
+        """``terms``, remembered for words that come again."""
+        if piece not in self._terms:
+            if len(self._terms) > 100_000:
+                self._terms.clear()
+            self._terms[piece] = self.terms(piece)
+        return self._terms[piece]
+
+    @staticmethod
+    def _beginnings(words: list[str]) -> tuple[str, ...]:
         return tuple({t for w in words if w for t in (w, *(w[:k] + "-" for k in (4, 5, 6) if len(w) > k))})
 
     def pieces(self, text: str | None) -> set[str]:
@@ -169,8 +217,8 @@ class Model:
 
     def forget(self) -> None:
         """Empty the memos, so that they take no memory from later tasks."""
-        self._steps.clear()
-        self._found.clear()
+        for memo in (self._terms, self._steps, self._found):
+            memo.clear()
 
     def score(self, text: str | None) -> float:
         """Probability of toxicity from the distinct terms found."""
@@ -178,14 +226,15 @@ class Model:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.bias + sum(w for _, w in found)))))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_terms: int = 50_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000) -> Model:
     """Fit the model on labelled documents whose crc32(doc_id as text) mod 5 is not 0.
 
     The character model covers all of ``docs``.  Term weights come from at
     most about ``max_labels`` labelled documents (a hash sample beyond that),
     each distinct text once.  A term counts when it marks toxic documents far
-    more often than chance would over all terms tried; the ``max_terms``
-    surest are kept.  Without toxic examples nothing is predicted toxic.
+    more often than chance would over all terms tried; they come from the
+    labelled documents only, which bounds their number.  Without toxic examples
+    nothing is predicted toxic.
     """
     spark = docs.sparkSession
     model = Model(character_model(docs))
@@ -210,7 +259,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_ter
                                     columns=["term", "toxic", "clean"])
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                seen[int(toxic)].update({t for p in m.pieces(text) for t in m.terms(p)})
+                seen[int(toxic)].update({t for p in m.pieces(text) for t in m.noted_terms(p)})
             if len(seen[0]) + len(seen[1]) > 1_000_000:
                 yield rows()
                 for c in seen:
@@ -229,18 +278,17 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_ter
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     sure = math.log(max(2, terms.count()))
     best = (terms.where("toxic > 0").where((p > base) & (gain > sure) & (weight > MIN_WEIGHT))
-            .orderBy(gain.desc(), "term").limit(max_terms).select("term", weight.alias("w")).collect())
-    model.weights = {r["term"]: r["w"] for r in best}
+            .select("term", weight.alias("w")).collect())
+    model.learn({r["term"]: r["w"] for r in best})
     # The prior, and what one term found by chance may weigh.
     model.bias = math.log(n_toxic / n_clean) - 5.0
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` plus score (0 to 1) and predicted (1 if score is 0.5 or more).
+def toxicity(docs: DataFrame, model: Model) -> Column:
+    """Score of column ``text``: 0 to 1, from the whole text alone.
 
-    Every row is scored from its whole text alone; null and empty texts get
-    the score of a text without any known term.
+    Null and empty texts get the score of a text without any known term.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -251,4 +299,15 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
             yield pd.Series([m.score(t) for t in texts], dtype=float)
         m.forget()
 
-    return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score("text")
+
+
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` plus score (0 to 1) and predicted (1 if score is 0.5 or more);
+    columns of these names are replaced."""
+    return docs.withColumn("score", toxicity(docs, model)).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, all columns as they were."""
+    return docs.where(toxicity(docs, model) < 0.5)
