@@ -316,7 +316,7 @@ def test_tree_fold_matches_recursive_walk():
 def test_new_temp_ids_number_across_many_partitions(spark):
     rnd = random.Random(5)
     devices = sorted({f"dev{rnd.randrange(10_000):05d}" for _ in range(3_000)} | {"Ä-device", "a", "B"})
-    washed = spark.createDataFrame([(d,) for d in devices for _ in range(2)], "device_id string")
+    washed = spark.createDataFrame([(d, "2026-03-04") for d in devices for _ in range(2)], "device_id string, dt string")
     known = devices[::7]
     tmpids = spark.createDataFrame([(d, 100 + i) for i, d in enumerate(known)], "device_id string, user_id bigint")
     conf = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
