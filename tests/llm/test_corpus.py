@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trailmark.llm.decontamination import contamination_report, without_contaminated
-from trailmark.llm.line_dedup import drop_repeated_lines
+from trailmark.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates, without_near_duplicates
 from trailmark.llm.nearest import nearest_vectors
 from trailmark.llm.packing import Limits, pack_documents, pack_vectors
@@ -130,6 +130,37 @@ def test_line_dedup(docs, empty):
     assert drop_repeated_lines(empty).isEmpty()
 
 
+def test_line_dedup_equals_brute_force(spark):
+    """Lines made up from few words, so that many repeat within and across documents."""
+    r = random.Random(21)
+    line = lambda: r.choice(["", " ", "\t"]) + " ".join(r.choice(["Red", "red", "blue", "É"]) for _ in range(r.randint(0, 5)))
+    texts = [(i, "\n".join(line() for _ in range(r.randint(0, 12)))) for i in range(80)] + [(80, None)]
+    key = lambda x: re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\n\v\f\r"))
+    holders = collections.defaultdict(set)
+    for i, t in texts:
+        for x in (t or "").split("\n"):
+            holders[key(x)].add(i)
+    want = {}
+    for i, t in texts:
+        lines = (t or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == i]
+        want[i] = ("\n".join(kept), len(lines), len(lines) - len(kept))
+    got = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.text, x.n_lines, x.n_dropped) for x in got} == want
+
+
+def test_columns_named_like_helper_columns_pass_through(spark):
+    names = ["_row", "_doc", "_dropped", "_of", "_id", "rest", "row", "n_lines", "_t1", "_t2", "a.b"]
+    odd = spark.createDataFrame([(i, "one shared line\nthen " + "abc"[i], *(f"{c}{i}" for c in names)) for i in range(3)],
+                                ["doc_id", "text", *names])
+    want = {(i, *(f"{c}{i}" for c in names)) for i in range(3)}
+    bench = spark.createDataFrame([("x", "never seen")], "item_id string, text string")
+    for out in (without_repeated_lines(odd), without_contaminated(odd, bench)):
+        assert out.columns == odd.columns and {(r[0], *r[2:]) for r in out.collect()} == want
+    assert sorted(r.text for r in without_repeated_lines(odd).collect()) == ["one shared line\nthen a", "then b", "then c"]
+    assert {r.n_lines for r in drop_repeated_lines(odd).collect()} == {2}
+
+
 def test_near_duplicates(docs, empty):
     got = {r.doc_id: r for r in near_duplicates(docs, 0.85).collect()}
     assert [got[i].component_id for i in (5, 6, 7, 8)] == [5] * 4

@@ -124,4 +124,5 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bad = (seen.select("_t1", "_t2", "n_words").join(hits, ["_t1", "_t2"]).where(contaminated())
            .select("_t1", "_t2").distinct())
     bad = broadcast_if_small(stored(bad, "contaminated-texts"), MAX_BROADCAST_ROWS)
-    return docs.select("*", *text_keys()).join(bad, ["_t1", "_t2"], "left_anti").select(*docs.columns)
+    # In a struct, the columns of documents meet no others of the same name.
+    return docs.select(F.struct("*").alias("row"), *text_keys()).join(bad, ["_t1", "_t2"], "left_anti").select("row.*")

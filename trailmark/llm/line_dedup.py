@@ -33,20 +33,12 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> DataFrame:
-    """``docs`` with repeated lines removed from ``text``, plus n_lines and n_dropped.
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
-    Lines are compared without white space around them and with A-Z in lower
-    case.  A line of at least ``min_chars`` characters found in at least
-    ``min_docs`` documents stays only in the smallest doc_id that holds it;
-    shorter lines always stay.  Each line becomes a row of two 64-bit hashes;
-    counting combines on the map side and only repeated lines are looked up.
 
-    A null or empty text is one empty line (the text becomes empty).  A line
-    repeated inside one document only is not repeated.  Rows without doc_id
-    keep all lines and count for nobody.  Rows that share a doc_id are one
-    document for counting and each returned.  Other columns pass through.
-    """
+def _cleaned(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
+    """Columns text (cleaned), n_lines, n_dropped and rest, a struct of the other columns."""
     if min_docs < 2:
         raise ValueError("a repeated line is in at least two documents")
     row = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
@@ -70,11 +62,38 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10)
                .where(F.col("doc_id") > F.col("_first"))
                .groupBy("doc_id", "_row").agg(F.collect_set("_at").alias("_dropped"))
                .withColumnsRenamed({"doc_id": "_doc"}))
-    out = (docs.withColumn("_row", row)
-           .join(dropped.withColumnRenamed("_row", "_of"),
-                 (F.col("doc_id") == F.col("_doc")) & (F.col("_row") == F.col("_of")), "left"))
-    out = out.withColumns({
-        "n_lines": F.size(_lines("text")).cast("long"),
-        "n_dropped": F.greatest(F.size("_dropped"), F.lit(0)).cast("long"),
-        "text": _without(F.coalesce(F.col("text"), F.lit("")), "_dropped")})
-    return out.select(*docs.columns, "n_lines", "n_dropped")
+    # The other columns travel in a struct, where their names meet no others.
+    rest = F.struct(*[_named(c) for c in docs.columns if c != "text"])
+    out = (docs.select(rest.alias("rest"), "text", F.col("doc_id").alias("_id"), row.alias("_of"))
+           .join(dropped, (F.col("_id") == F.col("_doc")) & (F.col("_of") == F.col("_row")), "left"))
+    return out.select("rest", _without(F.coalesce(F.col("text"), F.lit("")), "_dropped").alias("text"),
+                      F.size(_lines("text")).cast("long").alias("n_lines"),
+                      F.greatest(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+
+
+def _columns(names: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in names]
+
+
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> DataFrame:
+    """``docs`` with repeated lines removed from ``text``, plus n_lines and n_dropped.
+
+    Lines are compared without white space around them and with A-Z in lower
+    case.  A line of at least ``min_chars`` characters found in at least
+    ``min_docs`` documents stays only in the smallest doc_id that holds it;
+    shorter lines always stay.  Each line becomes a row of two 64-bit hashes;
+    counting combines on the map side and only repeated lines are looked up.
+
+    A null or empty text is one empty line (the text becomes empty).  A line
+    repeated inside one document only is not repeated.  Rows without doc_id
+    keep all lines and count for nobody.  Rows that share a doc_id are one
+    document for counting and each returned.  Other columns pass through, but
+    columns named n_lines or n_dropped are replaced.
+    """
+    kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
+    return _cleaned(docs, min_docs, min_chars).select(*_columns(kept), "n_lines", "n_dropped")
+
+
+def without_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> DataFrame:
+    """``docs`` with only ``text`` changed, as ``drop_repeated_lines`` changes it."""
+    return _cleaned(docs, min_docs, min_chars).select(*_columns(docs.columns))
