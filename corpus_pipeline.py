@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.decontamination import without_contaminated
-from trailmark.llm.line_dedup import drop_repeated_lines
+from trailmark.llm.line_dedup import without_repeated_lines
 from trailmark.llm.near_dedup import without_near_duplicates
 from trailmark.llm.packing import Limits, pack_documents
 from trailmark.llm.pieces import tokenizer_text
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; n_chars follows the text."""
-    out = drop_repeated_lines(docs).select(*docs.columns)
+    out = without_repeated_lines(docs)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if (
         "n_chars" in docs.columns) else out
 
