@@ -221,37 +221,6 @@ def read_active_devices(spark: SparkSession, store: str) -> DataFrame:
             .agg(F.count_distinct("deviceid").alias("devices"), F.sum("events").cast("long").alias("events")))
 
 
-def device_events(raw: DataFrame, store: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch: event counts per (device, event time).
-
-    Sessions are cut when the stored events are read, so an event arriving
-    late (even after its neighbours) still joins or splits the right session.
-    """
-    rows = raw.where(F.col("timestamp").isNotNull() & has_non_space("deviceid"))
-    return _start(rows, _per_batch(lambda b: b.groupBy(F.col("deviceid").alias("device_id"),
-                                                       F.col("timestamp").alias("ts"))
-                                   .agg(F.count(F.lit(1)).alias("events")), store),
-                  checkpoint, available_now, "device_events")
-
-
-def read_sessions(spark: SparkSession, store: str, gap_ms: int = 1_800_000) -> DataFrame:
-    """Device sessions (30-minute inactivity gap) from the stored events.
-
-    Uses the same bucketed gap scan as the daily session split, with the
-    device as the session key, so one very active device is not one task.
-    """
-    from trailmark.operators.sessions import split_sessions
-    ev = (read_sink(spark, store).groupBy("device_id", "ts").agg(F.sum("events").alias("events"))
-          .withColumn("dt", F.lit("")))
-    cut = split_sessions(ev, gap_ms=gap_ms, session_col="device_id")
-    return (cut.groupBy("device_id", "new_session_id").agg(
-        F.timestamp_millis(F.min("ts")).alias("session_start"),
-        F.timestamp_millis(F.max("ts")).alias("session_end"),
-        F.sum("events").cast("long").alias("events"))
-        .drop("new_session_id"))
-
-
 # --- continuously maintained detail table ---------------------------------
 
 def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehouse: str,
