@@ -61,9 +61,9 @@ def conversion_touches(selected: DataFrame, group: list[str] | None = None) -> D
                     F.col("n").cast("int").alias("n")))
 
 
-def credit(touches: DataFrame, model_id: str = "model_1") -> DataFrame:
-    """One row per touch and model with its weight; weights of a path total
-    100 under each model.  All four models come from one pass over the
+def credit(touches: DataFrame, model_id: str = "model_1", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per touch and model with its weight, plus the columns ``keep``;
+    weights of a path total 100 under each model.  All four models come from one pass over the
     touches (``inline`` of a per-row array), not four regroupings."""
     i = F.col("i").cast("double")
     n = F.col("n").cast("double")
@@ -76,7 +76,7 @@ def credit(touches: DataFrame, model_id: str = "model_1") -> DataFrame:
         F.struct(F.lit(TIME_DECAY).alias("attr_alg"),
                  (i * F.lit(200.0) / (n * (n + F.lit(1.0)))).alias("attr_weight")),
     )
-    keys = [c for c in touches.columns if c in ("dt",)]
+    keys = [c for c in touches.columns if c in ("dt", *keep)]
     return (touches.select("guid", "event_id", *keys, F.inline(models))
             .where(F.col("attr_weight").isNotNull())
             .select(F.lit(model_id).alias("model_id"), "guid",

@@ -696,3 +696,55 @@ SELECT CASE WHEN trim(account, ' ') = '' THEN NULL ELSE account END AS account,
        strftime(make_timestamp("timestamp" * 1000), '%Y-%m-%d') AS dt, filed_dt, deliveries
 FROM kept
 """
+
+CAMPAIGN_ORDER_CREDIT = _DETAIL_WITH + f"""
+, ev AS (
+  SELECT guid, ts, 1 AS goal, NULL AS kind, NULL AS id FROM detail WHERE event_id = 'submitOrder'
+  UNION ALL
+  SELECT guid, ts, 0, 'ad', properties['adId'] FROM detail WHERE event_id = 'adClick' AND properties['adId'] IS NOT NULL
+  UNION ALL
+  SELECT guid, ts, 0, 'promotion', properties['promotionId'] FROM detail
+  WHERE event_id = 'promotionClick' AND properties['promotionId'] IS NOT NULL
+),
+placed AS (
+  SELECT *, count(*) FILTER (WHERE goal = 1) OVER (PARTITION BY guid ORDER BY ts, goal ROWS UNBOUNDED PRECEDING) AS path,
+         count(*) FILTER (WHERE goal = 1) OVER (PARTITION BY guid) AS goals FROM ev
+),
+touch AS (
+  SELECT *, row_number() OVER (PARTITION BY guid, path ORDER BY ts, kind, id) AS i,
+         count(*) OVER (PARTITION BY guid, path) AS n
+  FROM placed WHERE goal = 0 AND path < goals
+),
+credit AS (
+  SELECT '首次触点归因' AS attr_alg, kind, id, guid, path, 100.0::DOUBLE AS w FROM touch WHERE i = 1
+  UNION ALL SELECT '末次触点归因', kind, id, guid, path, 100.0 FROM touch WHERE i = n
+  UNION ALL SELECT '线性归因', kind, id, guid, path, 100.0::DOUBLE / n FROM touch
+  UNION ALL SELECT '时间衰减归因', kind, id, guid, path, 200.0::DOUBLE * i / (n * (n + 1)) FROM touch
+)
+SELECT attr_alg, kind, id, sum(w) AS credit, count(*) AS touches, count(DISTINCT (guid, path)) AS orders
+FROM credit GROUP BY ALL
+"""
+
+SESSION_FUNNEL_BY_CHANNEL = _with(_WASHED, _SPLIT) + """
+, device AS (
+  SELECT device_id, min(dt) AS first_dt, first(release_channel ORDER BY ts, release_channel NULLS LAST) AS channel
+  FROM washed GROUP BY device_id
+),
+won AS (SELECT first_dt, channel, count(*) AS new_devices FROM device GROUP BY ALL),
+per AS (
+  SELECT dt, new_session_id, min(device_id) AS device_id, min(ts) FILTER (WHERE event_id = 'productView') AS pv,
+         max(ts) FILTER (WHERE event_id = 'submitOrder') AS ord
+  FROM split GROUP BY ALL
+),
+cart AS (
+  SELECT s.dt, s.new_session_id, min(s.ts) AS cart FROM split s
+  JOIN per p ON p.dt = s.dt AND p.new_session_id = s.new_session_id
+  WHERE s.event_id = 'addCart' AND s.ts >= p.pv GROUP BY ALL
+)
+SELECT p.dt, d.first_dt, d.channel, any_value(w.new_devices) AS new_devices, count(*) AS sessions, count(pv) AS step1,
+       count(c.cart) AS step2, count(*) FILTER (WHERE ord >= c.cart) AS step3
+FROM per p JOIN device d ON d.device_id = p.device_id
+JOIN won w ON w.first_dt = d.first_dt AND w.channel IS NOT DISTINCT FROM d.channel
+LEFT JOIN cart c ON c.dt = p.dt AND c.new_session_id = p.new_session_id
+GROUP BY p.dt, d.first_dt, d.channel
+"""

@@ -120,14 +120,18 @@ def campaign_click_through(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("ctr", F.when(F.col("shows") > 0, F.col("clicks") / F.col("shows")))
 
 
-def channel_acquisition(spark: SparkSession, root: str) -> DataFrame:
-    """New devices per release channel and first day seen."""
-    w = washed(spark, root)
-    first = w.groupBy("device_id").agg(
+def first_channels(washed_rows: DataFrame) -> DataFrame:
+    """Per device: first_dt (first day seen) and channel (release channel of its first event)."""
+    first = washed_rows.groupBy("device_id").agg(
         F.min("dt").alias("first_dt"),
         F.min(F.struct("ts", F.col("release_channel").isNull().alias("nul"),
                        F.col("release_channel").alias("ch"))).alias("_first"))
-    return (first.groupBy("first_dt", F.col("_first.ch").alias("channel"))
+    return first.select("device_id", "first_dt", F.col("_first.ch").alias("channel"))
+
+
+def channel_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    """New devices per release channel and first day seen."""
+    return (first_channels(washed(spark, root)).groupBy("first_dt", "channel")
             .agg(F.count(F.lit(1)).alias("new_devices")))
 
 
@@ -254,16 +258,18 @@ def search_keyword_top(spark: SparkSession, root: str) -> DataFrame:
     return top.select("dt", F.col("rank").cast("int").alias("rank"), "keyword", "searches", "devices")
 
 
-def product_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions reaching product view, then add-to-cart, then order, per day.
+def funnel_steps(events: DataFrame) -> DataFrame:
+    """Per session of ``events``: its device, and whether it reaches step1 (a
+    product view), step2 (then a product in the cart) and step3 (then an order).
 
-    Per session: the first product view and the last order come from one
-    aggregation; only add-to-cart rows are joined back to find the first cart
-    at or after the first view.
+    The first product view and the last order come from one aggregation; only
+    add-to-cart rows are joined back to find the first cart at or after the
+    first view.
     """
-    s = split(spark, root).select("dt", "new_session_id", "event_id", "ts")
+    s = events.select("dt", "new_session_id", "device_id", "event_id", "ts")
     ev = F.col("event_id")
     per = s.groupBy("dt", "new_session_id").agg(
+        F.min("device_id").alias("device_id"),
         F.min(F.when(ev == "productView", F.col("ts"))).alias("_pv"),
         F.max(F.when(ev == "submitOrder", F.col("ts"))).alias("_order"))
     carts = s.where(ev == "addCart").select("dt", "new_session_id", F.col("ts").alias("_cart_ts"))
@@ -271,12 +277,15 @@ def product_funnel(spark: SparkSession, root: str) -> DataFrame:
     cart = (carts.join(viewed.select("dt", "new_session_id", "_pv"), on=["dt", "new_session_id"])
             .where(F.col("_cart_ts") >= F.col("_pv"))
             .groupBy("dt", "new_session_id").agg(F.min("_cart_ts").alias("_cart")))
-    x = per.join(cart, on=["dt", "new_session_id"], how="left")
-    return x.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count(F.when(F.col("_pv").isNotNull(), F.lit(1))).alias("step1"),
-        F.count(F.when(F.col("_cart").isNotNull(), F.lit(1))).alias("step2"),
-        F.count(F.when(F.col("_order") >= F.col("_cart"), F.lit(1))).alias("step3"))
+    return per.join(cart, on=["dt", "new_session_id"], how="left").select(
+        "dt", "new_session_id", "device_id", F.col("_pv").isNotNull().alias("step1"),
+        F.col("_cart").isNotNull().alias("step2"), F.coalesce(F.col("_order") >= F.col("_cart"), F.lit(False)).alias("step3"))
+
+
+def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions reaching product view, then add-to-cart, then order, per day."""
+    return funnel_steps(split(spark, root)).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(f"step{i}").alias(f"step{i}") for i in (1, 2, 3)])
 
 
 def user_retention(spark: SparkSession, root: str) -> DataFrame:
