@@ -56,12 +56,15 @@ def _slots(a, b, c, d) -> list:
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen: Counter = Counter()
+    held = 0
     for batch in batches:
         for text in batch["text"]:
             seen.update((text or "").lower().split())
-            if len(seen) > 500_000:
+            held += len(text or "")
+            if len(seen) > 500_000 or held > 50_000_000:  # the words of scripts without spaces are long
                 yield _trimmed(seen)
                 seen.clear()
+                held = 0
     yield _trimmed(seen)
 
 
@@ -186,6 +189,8 @@ class Model:
 
     def noted_terms(self, piece: str) -> tuple[str, ...]:
         """``terms``, remembered for words that come again."""
+        if len(piece) > LONGEST:  # rarely comes again, and may be a whole text
+            return self.terms(piece)
         if piece not in self._terms:
             if len(self._terms) > 100_000:
                 self._terms.clear()
@@ -208,12 +213,15 @@ class Model:
 
     def strongest(self, piece: str) -> tuple[str, float] | None:
         """The weightiest known term of a word."""
-        if piece not in self._found:
+        if piece in self._found:
+            return self._found[piece]
+        known = [(self.weights[t], t) for t in self.terms(piece) if t in self.weights]
+        best = max(known)[::-1] if known else None
+        if len(piece) <= LONGEST:
             if len(self._found) > 300_000:
                 self._found.clear()
-            known = [(self.weights[t], t) for t in self.terms(piece) if t in self.weights]
-            self._found[piece] = max(known)[::-1] if known else None
-        return self._found[piece]
+            self._found[piece] = best
+        return best
 
     def forget(self) -> None:
         """Empty the memos, so that they take no memory from later tasks."""
