@@ -138,3 +138,14 @@ def test_versioned_table_changes_at_once(spark, tmp_path):
     assert read_version(spark, path).first().n == 1
     save_version(read_version(spark, path).selectExpr("n + 1 AS n"), path)
     assert read_version(spark, path).first().n == 2
+
+
+def test_backfill_takes_days_together(spark, small, tmp_path, monkeypatch):
+    tables = ["washed", "wash_rejects", "split", "located", "detail", "identity_rejects"]
+    build, calls = daily.build_detail, []
+    monkeypatch.setattr(daily, "build_detail", lambda *a: calls.append(a[-1]) or build(*a))
+    for n in (1, 2):
+        daily.daily_backfill_range(spark, small, f"{tmp_path}/{n}", DAYS[0], DAYS[1], days_at_once=n)
+        assert daily.completed_days(spark, f"{tmp_path}/{n}") == set(DAYS[:2])
+    assert calls == [DAYS[:1], DAYS[1:2], DAYS[:2]]
+    assert stored(spark, f"{tmp_path}/2", tables) == stored(spark, f"{tmp_path}/1", tables)

@@ -115,26 +115,27 @@ def completed_days(spark: SparkSession, warehouse: str) -> set[str]:
 
 
 def daily_backfill_range(spark: SparkSession, root: str, warehouse: str | None = None,
-                         d1: str | None = None, d2: str | None = None) -> DataFrame:
+                         d1: str | None = None, d2: str | None = None, days_at_once: int = 1) -> DataFrame:
     """Run the stored chain for each day of [d1, d2], skipping finished days.
 
-    A day is marked complete only after all its stages are stored; a stop
-    midway leaves the day unmarked, and its rerun overwrites whatever
-    partitions were written, so no table ends up duplicated or partial.
+    Up to ``days_at_once`` days go through each step together, so that the
+    lookup tables are sent to the tasks once for all of them; fewer bound the
+    work that a stop can undo.  Days are marked complete only after all their
+    stages are stored; a stop midway leaves them unmarked, and their rerun
+    overwrites whatever partitions were written, so no table ends up
+    duplicated or partial.
     """
     warehouse = _warehouse(spark, warehouse, "backfill")
     raw_days = read_table(spark, root, "app_log").select("dt")
     if d1 is None or d2 is None:
         lo, hi = raw_days.agg(F.min("dt"), F.max("dt")).first()
         d1, d2 = d1 or lo, d2 or hi
-    days = [r[0] for r in raw_days.where(F.col("dt").between(d1, d2))
-            .select("dt").distinct().orderBy("dt").collect()]
     done = completed_days(spark, warehouse)
-    for d in days:
-        if d in done:
-            continue
-        daily_detail_build(spark, root, warehouse, d)
-        (spark.createDataFrame([(d,)], "dt string").write.mode("append")
+    days = [r[0] for r in raw_days.where(F.col("dt").between(d1, d2)).distinct().orderBy("dt").collect() if r[0] not in done]
+    for i in range(0, len(days), days_at_once):
+        some = days[i:i + days_at_once]
+        build_from_raw(spark, read_table(spark, root, "app_log").where(F.col("dt").isin(*some)), root, warehouse, some)
+        (spark.createDataFrame([(d,) for d in some], "dt string").coalesce(1).write.mode("append")
          .parquet(_path(warehouse, "completed_days")))
     from trailmark.schemas import DETAIL_COLUMNS as cols
     detail = spark.read.parquet(_path(warehouse, "detail")).where(F.col("dt").between(d1, d2))
