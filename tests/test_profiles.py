@@ -94,3 +94,8 @@ def test_odd_rows(spark):
     for module, name in CASES:
         assert spark_rows(getattr(module, name)(spark, root)) == duck_rows(con, getattr(reference_sql, name.upper())), name
     assert profiles.user_profile(spark, root).count()
+
+
+def test_rows_are_dealt_to_tasks_of_bounded_size(spark):
+    dealt = profiles.in_tasks_of(100, spark.range(1000), "id")
+    assert dealt.rdd.getNumPartitions() == 11 and dealt.count() == 1000

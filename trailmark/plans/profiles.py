@@ -20,6 +20,7 @@ from trailmark.sources.tables import read_table
 from trailmark.sources.versions import read_version, save_version
 
 CUBE = {"province": "province", "os": "lower(os_name)", "channel": "release_channel", "app_version": "app_version"}
+SESSIONS_PER_TASK = 10_000
 
 
 def most_frequent(rows: DataFrame, key: str, tags: dict[str, F.Column]) -> DataFrame:
@@ -91,18 +92,25 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
     return products_seen_together(seen.where("product_id IS NOT NULL").distinct())
 
 
+def in_tasks_of(size: int, rows: DataFrame, *keys: str) -> DataFrame:
+    """The stored ``rows`` dealt out by ``keys`` to as many tasks as give each about ``size`` rows."""
+    return rows.repartition(rows.count() // size + 1, *keys)
+
+
 def traffic_cube(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Daily users, sessions and orders for every combination of province, system,
     channel and app version, with all subtotals; stored by day.
 
     ``dims`` names the dimensions of a row; the others are NULL.  Events are
     summed per session first, so the sixteen groupings multiply sessions, not
-    events.
+    events.  Each session counts towards 48 distinct values, so tasks get a
+    fixed number of sessions, which bounds their memory.
     """
     is_event = lambda name: F.count_if(F.col("event_id") == name)
     per_session = materialize(
         detail(spark, root).groupBy("dt", *[F.expr(e).alias(c) for c, e in CUBE.items()], "guid", "device_id", "new_session_id")
         .agg(F.count("*").alias("events"), is_event("pageView").alias("page_views"), is_event("submitOrder").alias("orders")))
+    per_session = in_tasks_of(SESSIONS_PER_TASK, per_session, "dt", "new_session_id")
     groupings = [["dt", *some] for n in range(len(CUBE) + 1) for some in combinations(CUBE, n)]
     dims = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
     cube = per_session.groupingSets([[F.col(c) for c in g] for g in groupings], "dt", *CUBE).agg(
