@@ -30,3 +30,20 @@ def test_lines_of_a_split_file_are_numbered(spark, tmp_path):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(splits) > 5 and got == want
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    for i in range(12):
+        folder = tmp_path / "landing" / f"host={i}" / "log_path=x"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text("line\n" * 10)
+
+    def batches(limit: int) -> list[int]:
+        sizes = []
+        (landed_lines(spark, str(tmp_path / "landing"), bytes_per_trigger=limit).writeStream
+         .foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+         .option("checkpointLocation", str(tmp_path / f"checkpoint-{limit}")).start().awaitTermination())
+        return sizes
+
+    assert batches(10_000) == [120]
+    assert batches(200) == [40, 40, 40]

@@ -49,19 +49,20 @@ def _per_batch(summarise, store: str):
 
 # --- log collection -------------------------------------------------------
 
-def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+def landed_lines(spark: SparkSession, landing: str, bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream of (host, path, file, split, line) from closed files under ``landing``.
 
     Files are laid out as ``host=<host>/log_path=<path>/<file>``.  The file
     source lists each file once (its log is in the checkpoint) and reads large
     files in splits; ``split`` is the byte at which a line's split starts.
     Rotated files must be complete before they appear; appended bytes are not
-    followed.
+    followed.  ``bytes_per_trigger`` bounds a micro-batch by
+    size, so many small files need no more batches than a few large ones.
     """
     reader = (spark.readStream.format("text").schema(LANDING_SCHEMA).option("pathGlobFilter", "*.txt")
               .option("lineSep", "\n"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.load(landing).select(
         "host", F.col("log_path").alias("path"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
@@ -83,7 +84,7 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 
 def collect_logs(spark: SparkSession, landing: str, out: str, rejects: str, checkpoint: str,
-                 available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest landed files into the raw table by event day, with delivery lane.
 
     Parsed rows go to ``out`` partitioned by ``dt``; lines that are not one
@@ -91,7 +92,7 @@ def collect_logs(spark: SparkSession, landing: str, out: str, rejects: str, chec
     micro-batch, each batch overwriting its own output on a retry, so a stop
     and restart neither loses nor repeats a line.
     """
-    lines = landed_lines(spark, landing, files_per_trigger)
+    lines = landed_lines(spark, landing, bytes_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = logs.parse_lines(number_lines(batch))
@@ -225,7 +226,7 @@ def read_active_devices(spark: SparkSession, store: str) -> DataFrame:
 
 def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehouse: str,
                           checkpoint: str, available_now: bool = True,
-                          files_per_trigger: int | None = None) -> StreamingQuery:
+                          bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the user-identified detail table current as log files land.
 
     Each micro-batch parses its lines into the stored raw table (partitioned
@@ -238,7 +239,7 @@ def maintain_daily_detail(spark: SparkSession, landing: str, root: str, warehous
     import os
 
     from trailmark.plans.daily import build_from_raw
-    lines = landed_lines(spark, landing, files_per_trigger)
+    lines = landed_lines(spark, landing, bytes_per_trigger)
     raw_path = os.path.join(warehouse, "raw_from_lines")
     rejects = os.path.join(warehouse, "line_rejects")
 
