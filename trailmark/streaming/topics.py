@@ -20,11 +20,12 @@ RECORD_SCHEMA = ("topic string, partition int, offset bigint, key string, value
 
 
 def read_file_topic(spark: SparkSession, path: str, topic: str | None = None,
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the records of a file-backed topic (optionally one topic)."""
+                    bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the records of a file-backed topic (optionally one topic), in
+    micro-batches of up to ``bytes_per_trigger``."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     df = reader.parquet(path)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
