@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.geohash import GEOHASH_ALPHABET, valid_position, with_geohash
 from trailmark.functions.ip import ipv4_value, label_location
-from trailmark.operators import attribution, clean, identity, logs, pages, sessions
+from trailmark.operators import attribution, clean, geo, identity, logs, pages, sessions
 from trailmark.operators.scan import running, time_bucket
 from trailmark.plans.reports import exact_lower_median
 
@@ -72,6 +72,18 @@ def test_ipv4_parsing_and_labels(spark):
         ("上海", "上海市"), ("未知", "未知"), ("未知", "未知")]
 
 
+def test_labels_are_taken_apart_once_per_range(spark):
+    ips = spark.createDataFrame([("0.0.0.5",), ("0.0.0.15",), ("0.0.0.25",), ("0.0.0.35",), (None,)], "ip string")
+    ranges = spark.createDataFrame([(0, 9, "中国|0|上海|上海市|电信"), (10, 19, "中国|0|x|内网IP|y"), (20, 29, None)],
+                                   "start_ip long, end_ip long, label string")
+    out = geo.locate_ips(ips, ranges)
+    assert {r.ip: (r.matched, r.ip_province, r.ip_city) for r in out.collect()} == {
+        "0.0.0.5": (True, "上海", "上海市"), "0.0.0.15": (True, "未知", "未知"), "0.0.0.25": (False, "未知", "未知"),
+        "0.0.0.35": (False, "未知", "未知"), None: (False, "未知", "未知")}
+    # The stored ranges bring the names, so no row of the log splits a label.
+    assert "split(label" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _raw(spark, rows):
     schema = ("account string, appid string, appversion string, carrier string, deviceid string, "
               "devicetype string, eventid string, ip string, latitude double, longitude double, "
