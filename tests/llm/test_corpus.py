@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from trailmark.llm import storage
 from trailmark.llm.decontamination import contamination_report, without_contaminated
 from trailmark.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates, without_near_duplicates
@@ -237,6 +238,28 @@ def test_equal_runs_are_reported_in_full_length(spark):
         100 + i: [(31, n, i)] for i, n in enumerate(sizes) if n > 24}
 
 
+def test_shared_passages_delete_their_steps(spark, monkeypatch):
+    """Of the many stored steps only the spans stay, and the shuffle files of a step go with it."""
+    made = []
+    monkeypatch.setattr(storage, "_made", made)
+    passage = prose(40, 60)
+    texts = [(i, f"{prose(900 + i, 30)} {passage} {prose(950 + i, 30)}\n{prose(41, 20)} w{i}") for i in range(6)]
+    got = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(p.rsplit("/", 1)[1].rsplit("-", 1)[0] for p in made) == [
+        "equal-spans", "near-spans", "paragraphs", "repeated-paragraphs"]
+    assert got.count() == 6
+
+
+def test_equal_runs_around_one_seed_name_the_least_document(spark):
+    """Documents 1 and 2 agree in more words than 0 has, whose part of the passage is still its own."""
+    passage = prose(42, 40).split()
+    texts = [(0, " ".join([*prose(43, 30).split(), *passage[:30], *prose(44, 30).split()])),
+             *((i, " ".join([*prose(45 + i, 30 + i).split(), *passage, *prose(55 + i, 30).split()])) for i in (1, 2))]
+    got = {r.doc_id: [tuple(p) for p in r.passages]
+           for r in repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[0] == [(30, 30, 0)] and got[2] == [(32, 40, 0)]
+
+
 def test_decontamination(spark, docs, rows, empty):
     item = rows[1]
     bench = spark.createDataFrame([("b", item), ("a", "zwei wörter"), ("n", None), ("e", "!?")], "item_id string, text string")

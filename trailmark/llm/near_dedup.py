@@ -26,6 +26,7 @@ VALUE_BITS, MANTISSA = 40, 10
 COLLISION = sum((math.exp(-2.0**k) - math.exp(-2.0**(k + 1)))**2 for k in range(-60, 10)) / 2**MANTISSA
 SAMPLE = 1024  # hashes by which a larger set is judged before its text is read
 MAX_BROADCAST_ROWS = 500_000
+PAIRS_AT_ONCE = 10_000  # bounds a task's memory
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -129,40 +130,55 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes_of_words.clear()  # the next task may be another operator's
 
 
-def _candidates(g: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row of a (band, i, j) group its partners by sketch, the most similar first.
+def _candidates(rows: pd.DataFrame, end: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows before ``end`` that may reach ``least`` by their sketches, as positions.
 
-    Partners are rows of smaller id, not connected yet, that may reach
-    ``least`` and share no earlier band, so each pair is judged in one group only.
+    ``rows`` come sorted by (band, i, j) group.  The first of a pair has the
+    larger id; its partners follow each other, the most similar first.  Pairs
+    are not connected yet and share no earlier band, so each is judged in one
+    group only.  All groups are compared at once, as most hold few rows.
     """
-    node, label, block = g["node"].to_numpy(), g["label"].to_numpy(), g["block"].to_numpy()
-    regs = np.stack([np.frombuffer(r, np.uint16) for r in g["registers"]])
-    bands = np.stack(g["bands"])
-    here = int((bands[0] == g["band"].iat[0]).argmax())
-    cross = g["i"].iat[0] != g["j"].iat[0]
+    node, label, block, band, i, j = (rows[c].to_numpy() for c in ("node", "label", "block", "band", "i", "j"))
+    regs = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, BUCKETS)
+    bands = np.stack(rows["bands"])
+    earlier = np.arange(BANDS) < (bands == band[:, None]).argmax(axis=1)[:, None]
     # Four standard deviations below the wanted similarity.
     floor = least - 4 * math.sqrt(least * (1 - least) / BUCKETS)
-    for x in range(len(node)):
-        at = np.flatnonzero((node < node[x]) & (label != label[x]) & ((block != block[x]) | (not cross)))
-        at = at[~(bands[at, :here] == bands[x, :here]).any(axis=1)]
-        near = estimate(regs[at], regs[x])
-        order = np.lexsort((-node[at], -near))
-        yield x, at[order[near[order] >= floor]]
-
-
-def _closest(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    found, at, step = [], np.arange(end), 0
+    while len(at):
+        step += 1
+        at = at[at + step < end]
+        to = at + step
+        same = (band[at] == band[to]) & (i[at] == i[to]) & (j[at] == j[to])
+        at, to = at[same], to[same]
+        new = (label[at] != label[to]) & ((block[at] != block[to]) | (i[at] == j[at]))
+        a, b = at[new], to[new]
+        x, y = np.where(node[a] > node[b], a, b), np.where(node[a] > node[b], b, a)
+        for k in range(0, len(x), PAIRS_AT_ONCE):
+            p, q = x[k:k + PAIRS_AT_ONCE], y[k:k + PAIRS_AT_ONCE]
+            first = ~((bands[p] == bands[q]) & earlier[p]).any(axis=1)
+            p, q = p[first], q[first]
+            near = estimate(regs[p], regs[q])
+            found.append((p[near >= floor], q[near >= floor], near[near >= floor]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    x, y, near = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.lexsort((-node[y], -near, x))
+    return x[order], y[order]
+
+
+def _closest(rows: pd.DataFrame, end: int, least: float) -> list[tuple[int, int]]:
     """Each row's most similar partner."""
-    node = g["node"].tolist()
-    return [(node[x], node[at[0]]) for x, at in _candidates(g, least) if len(at)]
+    x, y = _candidates(rows, end, least)
+    x, first = np.unique(x, return_index=True)
+    node = rows["node"].to_numpy()
+    return list(zip(node[x].tolist(), node[y[first]].tolist(), strict=True))
 
 
-def _open(g: pd.DataFrame, least: float) -> list[tuple[int]]:
+def _open(rows: pd.DataFrame, end: int, least: float) -> list[tuple[int]]:
     """Rows that still have partners they are not connected with."""
-    seen = set()
-    for x, at in _candidates(g, least):
-        if len(at):
-            seen |= {x, *at.tolist()}
-    return [(n,) for n in set(g["node"].iloc[sorted(seen)].tolist())]
+    seen = np.concatenate(_candidates(rows, end, least))
+    return [(n,) for n in np.unique(rows["node"].to_numpy()[seen]).tolist()]
 
 
 def _may_link(s: np.ndarray, t: np.ndarray, least: float) -> bool:
@@ -180,15 +196,13 @@ def _common(s: np.ndarray, t: np.ndarray) -> int:
     return int(np.count_nonzero(t[np.minimum(at, len(t) - 1)] == s))
 
 
-def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
-    """Pairs that connect what is linked in the group but not connected yet.
+def _missing(rows: pd.DataFrame, end: int, least: float) -> list[tuple[int, int]]:
+    """Pairs that connect what is linked in a group but not connected yet.
 
-    Whole sets are compared here, so of a linked group only a spanning tree
+    Whole sets are compared here, so of linked groups only a spanning tree
     leaves the task; pairs with a sampled set leave it when they may be links.
     """
-    node, label = g["node"].tolist(), g["label"].tolist()
-    hashes = [np.frombuffer(h, np.uint64) for h in g["hashes"]]
-    whole = [len(h) < SAMPLE for h in hashes]
+    node, label, hashes = (rows[c].tolist() for c in ("node", "label", "hashes"))
     root = {x: x for x in label}
     hundredths = round(least * 100)
 
@@ -198,31 +212,30 @@ def _missing(g: pd.DataFrame, least: float) -> list[tuple[int, int]]:
         return x
 
     out = []
-    for x, at in _candidates(g, least):
-        for y in at.tolist():
-            one, other = find(label[x]), find(label[y])
-            if one == other:
-                continue
-            if not (whole[x] and whole[y]):
-                if _may_link(hashes[x], hashes[y], least):
-                    out.append((node[x], node[y]))
-                continue
-            both = _common(hashes[x], hashes[y])
-            if 100 * both >= hundredths * (len(hashes[x]) + len(hashes[y]) - both):
-                root[one] = other
+    for x, y in zip(*(c.tolist() for c in _candidates(rows, end, least)), strict=True):
+        one, other = find(label[x]), find(label[y])
+        if one == other:
+            continue
+        s, t = np.frombuffer(hashes[x], np.uint64), np.frombuffer(hashes[y], np.uint64)
+        if max(len(s), len(t)) == SAMPLE:
+            if _may_link(s, t, least):
                 out.append((node[x], node[y]))
+            continue
+        both = _common(s, t)
+        if 100 * both >= hundredths * (len(s) + len(t) - both):
+            root[one] = other
+            out.append((node[x], node[y]))
     return out
 
 
-def _by_group(members: DataFrame, work: Callable[[pd.DataFrame, float], list[tuple]], least: float, schema: str) -> DataFrame:
-    """Distinct results of ``work`` on every (band, i, j) group that is not connected yet."""
+def _by_group(members: DataFrame, work: Callable[[pd.DataFrame, int, float], list[tuple]], least: float, schema: str) -> DataFrame:
+    """Distinct results of ``work`` on the (band, i, j) groups."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, groups in sorted_groups(batches, ["band", "i", "j"]):
-            label = rows["label"].to_numpy()
-            yield pd.DataFrame([p for s, e in groups if (label[s:e] != label[s]).any() for p in work(rows.iloc[s:e], least)],
-                               columns=names)
+            if groups:
+                yield pd.DataFrame(work(rows, groups[-1][1], least), columns=names)
 
     return (members.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
             .mapInPandas(run, schema).distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.near_dedup import hashes_of_words, mix, near_duplicates
 from trailmark.llm.skew import lookup
-from trailmark.llm.storage import broadcast_if_small, stored
+from trailmark.llm.storage import broadcast_if_small, stored, stored_alone
 
 SHINGLE = 5
 # Five bands of two minima: 99.4 % of paragraph pairs of similarity 0.8 share a band.
@@ -158,14 +158,24 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes_of_words.clear()
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All runs of ``RUN`` words whose seed is shared."""
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each shared seed the runs of ``RUN`` words around it, which start at places in a row."""
     for batch in batches:
+        out = []
         for doc, text, seeds in zip(batch["doc_id"], batch["text"], batch["seeds"], strict=True):
             h = _hashed(text)[0]
-            start = np.flatnonzero(np.isin(_seed_of_runs(h), seeds))
+            seed = _seed_of_runs(h)
+            start = np.flatnonzero(np.isin(seed, seeds))
             if len(start):
-                yield pd.DataFrame({"doc_id": doc, "start": start, "node": _equal_runs(_shingles(h, SHINGLE), start, RUN)})
+                runs = _equal_runs(_shingles(h, SHINGLE), start, RUN)
+                first = np.flatnonzero(np.r_[True, np.diff(seed[start]) > 0])
+                number = np.diff(np.r_[first, len(start)])
+                place = (np.arange(len(start)) - np.repeat(first, number)).astype(np.uint64)
+                node = mix(np.add.reduceat(mix(runs.view(np.uint64) + place * _STEP), first) + number.astype(np.uint64))
+                out.append(pd.DataFrame({"doc_id": doc, "start": start[first], "node": node.view(np.int64),
+                                         "runs": np.split(runs, first[1:])}))
+        if out:
+            yield pd.concat(out)
     hashes_of_words.clear()
 
 
@@ -224,8 +234,34 @@ def _repeated_paragraphs(docs: DataFrame, found: DataFrame, least: float) -> Dat
     linked = names.where("component_id is not null")
     several = (linked.groupBy("component_id").agg(F.min("first").alias("least"), F.max("last").alias("most"))
                .where("least < most").select("component_id", "least"))
-    return stored(names.where("component_id is null and first < last").select("node", "n", "first")
-                  .union(linked.join(several, "component_id").select("node", "n", "least")), "repeated-paragraphs")
+    return (names.where("component_id is null and first < last").select("node", "n", "first")
+            .union(linked.join(several, "component_id").select("node", "n", "least")))
+
+
+def _equal_spans(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where documents hold equal runs of ``RUN`` words or more: doc_id, start, length and first.
+
+    Copies mostly agree in all runs around a seed, so the runs are compared
+    once for each distinct window of them, not once for each copy.
+    """
+    spread = F.xxhash64("doc_id", "start")
+    seeds = stored(_matched(seeds, _in_several(seeds, "shared-seeds"), "node", "first", spread)
+                   .groupBy("doc_id").agg(F.collect_set("start").alias("seeds")), "seeds")
+    found = stored(docs.join(seeds, "doc_id").mapInPandas(_windows, "doc_id long, start long, node long, runs array<long>"), "windows")
+    windows = stored(found.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                               F.first("runs").alias("runs")), "distinct-windows")
+    runs = windows.select(F.col("node").alias("window"), "first", "last", F.posexplode("runs").alias("place", "node"))
+    shared = stored(runs.groupBy("node").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+                    .where("first < last").drop("last"), "shared-runs")
+    # Runs of one window overlap, so those with the same first document are one span.
+    spans = (_matched(runs.select("window", "place", "node"), shared, "node", "first", F.xxhash64("window", "place"))
+             .groupBy("window", "first").agg(F.min("place").alias("skip"), F.max("place").alias("end"))
+             .groupBy("window").agg(F.collect_list(F.struct("skip", "end", "first")).alias("spans")))
+    spans = stored(spans.withColumnRenamed("window", "node").join(windows.select("node", "n"), "node"), "window-spans")
+    return (_matched(found.select("doc_id", "start", "node"), spans, "node", "spans", spread)
+            .select("doc_id", "start", F.explode("spans").alias("s"))
+            .select("doc_id", (F.col("start") + F.col("s.skip")).alias("start"),
+                    (F.col("s.end") - F.col("s.skip") + RUN).cast("long").alias("length"), "s.first"))
 
 
 def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -249,18 +285,15 @@ def repeated_passages(docs: DataFrame, least: float = 0.8) -> DataFrame:
     repeated passages or without doc_id give no row; rows of one doc_id count
     as one document.
     """
+    spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     found = stored(docs.mapInPandas(_units, "doc_id long, start long, length long, node long, bands array<long>"), "paragraphs")
-    lines = found.where("bands is not null")
-    spread = F.xxhash64("doc_id", "start")
-    near = _matched(lines.select("doc_id", "start", "length", "node"), _repeated_paragraphs(docs, lines, least), "node", "first", spread)
-    seeds = found.where("bands is null").select("doc_id", "start", "node")
-    seeds = stored(_matched(seeds, _in_several(seeds, "shared-seeds"), "node", "first", spread)
-                   .groupBy("doc_id").agg(F.collect_set("start").alias("seeds")), "seeds")
-    runs = stored(docs.join(seeds, "doc_id").mapInPandas(_runs, "doc_id long, start long, node long"), "runs")
-    equal = _matched(runs, _in_several(runs, "shared-runs"), "node", "first", spread).withColumn("length", F.lit(RUN).cast("long"))
-    spans = near.drop("node").unionByName(equal.drop("node")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "length", "first")).alias("s"))
+    lines, seeds = found.where("bands is not null"), found.where("bands is null").select("doc_id", "start", "node")
+    paragraphs = stored_alone(spark, lambda: _repeated_paragraphs(docs, lines, least), "repeated-paragraphs")
+    near = _matched(lines.select("doc_id", "start", "length", "node"), paragraphs, "node", "first", F.xxhash64("doc_id", "start"))
+    near = stored(near.drop("node"), "near-spans")
+    equal = stored_alone(spark, lambda: _equal_spans(docs, seeds), "equal-spans")
+    spans = near.unionByName(equal).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "first")).alias("s"))
     return spans.select("doc_id", "s.start", "s.length", "s.first").mapInPandas(
         _passages, "doc_id long, n_repeated long, n_removable long, "
                    "passages array<struct<start: long, length: long, first_doc_id: long>>")
