@@ -7,19 +7,20 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from trailmark.llm import storage
+from trailmark.llm import near_dedup, storage
 from trailmark.llm.decontamination import contamination_report, without_contaminated
 from trailmark.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates, without_near_duplicates
 from trailmark.llm.nearest import nearest_vectors
 from trailmark.llm.packing import Limits, pack_documents, pack_vectors
 from trailmark.llm.passages import repeated_passages
-from trailmark.llm.pieces import PieceIds, tokenizer_text
+from trailmark.llm.pieces import PieceIds, piece_ids, tokenizer_text
 from trailmark.llm.sharding import shard_by_size
 from trailmark.llm.storage import new_folder
 from trailmark.llm.token_counts import count_tokens
@@ -250,6 +251,15 @@ def test_shared_passages_delete_their_steps(spark, monkeypatch):
     assert got.count() == 6
 
 
+def test_sketching_frees_what_the_worker_remembered():
+    """A tokenizer and its memo from an earlier step of the same worker do not stay in memory."""
+    piece_ids(tokenizer_text("word_bpe_49k.json")).encode(prose(47, 100))
+    batch = pd.DataFrame({"doc_id": [1, 2, 3], "text": [prose(48, 50), None, "two words"]})
+    out = pd.concat(near_dedup._sketch(iter([batch]))).set_index("doc_id")
+    assert out["n_shingles"].to_dict() == {1: 46, 2: 0, 3: 1}
+    assert piece_ids.cache_info().currsize == 0 and not near_dedup.hashes_of_words
+
+
 def test_equal_runs_around_one_seed_name_the_least_document(spark):
     """Documents 1 and 2 agree in more words than 0 has, whose part of the passage is still its own."""
     passage = prose(42, 40).split()

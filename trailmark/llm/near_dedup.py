@@ -8,12 +8,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.blocks import shared_keys, sorted_groups
 from trailmark.llm.components import connected_components
+from trailmark.llm.pieces import piece_ids
 from trailmark.llm.skew import lookup
 from trailmark.llm.storage import broadcast_if_small, stored
 
@@ -27,6 +29,7 @@ COLLISION = sum((math.exp(-2.0**k) - math.exp(-2.0**(k + 1)))**2 for k in range(
 SAMPLE = 1024  # hashes by which a larger set is judged before its text is read
 MAX_BROADCAST_ROWS = 500_000
 PAIRS_AT_ONCE = 10_000  # bounds a task's memory
+WORDS_AT_ONCE = 50_000  # as well; also keeps (text, bucket) within 24 bits
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -34,7 +37,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         h = xxhash.xxh3_64_intdigest(word)
         if len(word) <= 64:  # longer ones rarely come again
-            if len(self) >= 400_000:
+            if len(self) >= 100_000:
                 self.clear()
             self[word] = h
         return h
@@ -43,6 +46,13 @@ class _WordHashes(dict):
 hashes_of_words = _WordHashes()
 
 
+def free_memory() -> None:
+    """Give back what this and earlier tasks of the worker remembered; the next may be another operator's."""
+    hashes_of_words.clear()
+    piece_ids.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _ODD[1]
     x = (x ^ (x >> np.uint64(27))) * _ODD[2]
@@ -55,6 +65,14 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(hashes_of_words.__getitem__, words), np.uint64, len(words))
 
 
+def _runs(h: np.ndarray, k: int) -> np.ndarray:
+    """One 64-bit hash per run of ``k`` words."""
+    out = np.full(len(h) - k + 1, k, np.uint64)
+    for i in range(k):
+        out = mix((out + _ODD[0]) ^ h[i:i + len(out)])
+    return out
+
+
 def shingles(text: str | None, k: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``k`` words, A-Z in lower case.
 
@@ -62,28 +80,26 @@ def shingles(text: str | None, k: int = 5) -> np.ndarray:
     without words has none.
     """
     h = word_hashes(text)
-    if not len(h):
-        return h
-    k = min(k, len(h))
-    out = np.full(len(h) - k + 1, k, np.uint64)
-    for i in range(k):
-        out = mix((out + _ODD[0]) ^ h[i:i + len(out)])
-    return np.unique(out)
+    return np.unique(_runs(h, min(k, len(h)))) if len(h) else h
 
 
-def registers(hashes: np.ndarray) -> np.ndarray:
-    """One 16-bit register per bucket: leading zeros and first mantissa bits of
-    the least value that fell there, plus 1; 0 where none did."""
+def registers(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Sketches of ``n`` texts; ``text`` says whose each hash is.
+
+    One 16-bit register per bucket: leading zeros and first mantissa bits of
+    the least value that fell there, plus 1; 0 where none did.
+    """
     x = mix(hashes + _ODD[0])
-    value = np.sort(((x >> np.uint64(VALUE_BITS)) % np.uint64(BUCKETS)) << np.uint64(VALUE_BITS)
-                    | x & np.uint64(2**VALUE_BITS - 1))
-    bucket, first = np.unique(value >> np.uint64(VALUE_BITS), return_index=True)
+    place = text.astype(np.uint64) * np.uint64(BUCKETS) + (x >> np.uint64(VALUE_BITS)) % np.uint64(BUCKETS)
+    value = np.sort(place << np.uint64(VALUE_BITS) | x & np.uint64(2**VALUE_BITS - 1))
+    place = value >> np.uint64(VALUE_BITS)
+    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     least = (value[first] & np.uint64(2**VALUE_BITS - 1)).astype(np.int64)
     length = np.frexp(least.astype(float))[1]
     mantissa = np.where(length > MANTISSA, least >> np.maximum(length - 1 - MANTISSA, 0), least) & (2**MANTISSA - 1)
-    out = np.zeros(BUCKETS, np.uint16)
-    out[bucket.astype(np.int64)] = ((VALUE_BITS - length) << MANTISSA | mantissa) + 1
-    return out
+    out = np.zeros(n * BUCKETS, np.uint16)
+    out[place[first].astype(np.int64)] = ((VALUE_BITS - length) << MANTISSA | mantissa) + 1
+    return out.reshape(n, BUCKETS)
 
 
 @lru_cache(maxsize=1)
@@ -93,16 +109,19 @@ def _donors() -> np.ndarray:
     return np.stack([rng.permutation(BUCKETS) for _ in range(BUCKETS)])
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band.  Empty registers first borrow from the bucket's
-    first filled donor, so short texts do not collide through emptiness."""
-    full = sketch.copy()
-    empty = np.flatnonzero(sketch == 0)
-    if len(empty):
-        donors = _donors()[empty]
-        full[empty] = sketch[donors[np.arange(len(empty)), (sketch != 0)[donors].argmax(axis=1)]]
-    out = np.arange(BANDS, dtype=np.uint64)
-    for column in full.astype(np.uint64).reshape(BANDS, ROWS).T:
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """One 64-bit key per sketch and band.  Empty registers first borrow from the
+    bucket's first filled donor, so short texts do not collide through emptiness."""
+    full = sketches.copy()
+    row, bucket = np.nonzero(sketches == 0)
+    for donor in _donors().T:
+        if not len(row):
+            break
+        lent = sketches[row, donor[bucket]]
+        full[row, bucket] = lent
+        row, bucket = row[lent == 0], bucket[lent == 0]
+    out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
+    for column in np.moveaxis(full.astype(np.uint64).reshape(-1, BANDS, ROWS), 2, 0):
         out = mix((out + _ODD[0]) ^ column)
     return out.view(np.int64)
 
@@ -114,20 +133,41 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (same - COLLISION) / (1 - COLLISION)
 
 
+def _sketches(words: list[np.ndarray], k: int = 5) -> pd.DataFrame:
+    """Set size, two check sums, band keys and registers of texts, given the hashes of their words."""
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    runs, start = _runs(np.concatenate([*words, np.zeros(k, np.uint64)]), k), np.cumsum(size) - size
+    sets = [np.unique(runs[a:a + n - k + 1]) if n >= k else _runs(h, n)
+            for h, a, n in zip(words, start.tolist(), size.tolist(), strict=True)]
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    every, start = np.concatenate(sets), np.cumsum(size) - size
+    sketches = registers(every, np.repeat(np.arange(len(sets)), size), len(sets))
+    return pd.DataFrame({"n_shingles": size, "s1": np.add.reduceat(every, start).view(np.int64),
+                         "s2": np.add.reduceat(mix(every ^ _ODD[1]), start).view(np.int64),
+                         "bands": list(band_keys(sketches)), "registers": [r.tobytes() for r in sketches]})
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    free_memory()
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            s = shingles(text)
-            if len(s):
-                r = registers(s)
-                rows.append((len(s), int(s.sum().view(np.int64)), int(mix(s ^ _ODD[1]).sum().view(np.int64)),
-                             band_keys(r), r.tobytes()))
-            else:
-                rows.append((0, 0, 0, [], b""))
-        yield pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "bands", "registers"]).assign(
-            doc_id=batch["doc_id"].array)
-    hashes_of_words.clear()  # the next task may be another operator's
+        docs, words, held, empty = [], [], 0, []
+        for doc, text in zip(batch["doc_id"].array, batch["text"], strict=True):
+            h = word_hashes(text)
+            if not len(h):
+                empty.append(doc)
+                continue
+            docs.append(doc)
+            words.append(h)
+            held += len(h)
+            if held > WORDS_AT_ONCE:
+                yield _sketches(words).assign(doc_id=pd.array(docs, batch["doc_id"].dtype))
+                docs, words, held = [], [], 0
+        if docs:
+            yield _sketches(words).assign(doc_id=pd.array(docs, batch["doc_id"].dtype))
+        if empty:
+            yield pd.DataFrame({"n_shingles": 0, "s1": 0, "s2": 0, "bands": [[] for _ in empty], "registers": b"",
+                                "doc_id": pd.array(empty, batch["doc_id"].dtype)})
+    free_memory()
 
 
 def _candidates(rows: pd.DataFrame, end: int, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -244,7 +284,7 @@ def _by_group(members: DataFrame, work: Callable[[pd.DataFrame, int, float], lis
 def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"node": batch["doc_id"], "hashes": [shingles(t)[:SAMPLE].tobytes() for t in batch["text"]]})
-    hashes_of_words.clear()
+    free_memory()
 
 
 def _linked(least: float) -> Column:
