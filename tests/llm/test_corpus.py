@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from trailmark.llm import near_dedup, storage
+from trailmark.llm import near_dedup, passages, storage
 from trailmark.llm.decontamination import contamination_report, without_contaminated
 from trailmark.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 from trailmark.llm.near_dedup import near_duplicates, without_near_duplicates
@@ -251,6 +251,23 @@ def test_shared_passages_delete_their_steps(spark, monkeypatch):
     assert got.count() == 6
 
 
+def test_runs_are_not_compared_where_all_copies_agree(spark, monkeypatch):
+    """Whole copies agree around every seed, so none of their runs has to be looked up."""
+    rows = {}
+
+    def stored(df, label):
+        out = storage.stored(df, label)
+        rows[label] = out.count()
+        return out
+
+    monkeypatch.setattr(passages, "stored", stored)
+    texts = [(i, prose(46, 200)) for i in range(3)]
+    got = {r.doc_id: [tuple(p) for p in r.passages]
+           for r in repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {i: [(0, 200, 0)] for i in range(3)}
+    assert rows["window-spans"] > 0 and rows["shared-runs"] == 0
+
+
 def test_sketching_frees_what_the_worker_remembered():
     """A tokenizer and its memo from an earlier step of the same worker do not stay in memory."""
     piece_ids(tokenizer_text("word_bpe_49k.json")).encode(prose(47, 100))

@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.llm.near_dedup import hashes_of_words, mix, near_duplicates
+from trailmark.llm.near_dedup import free_memory, hashes_of_words, mix, near_duplicates
 from trailmark.llm.skew import lookup
 from trailmark.llm.storage import broadcast_if_small, stored, stored_alone
 
@@ -140,7 +140,7 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 docs, texts, held = [], [], 0
     if docs:
         yield _described(docs, texts)
-    hashes_of_words.clear()
+    free_memory()
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,28 +155,44 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if c["start"] + c["length"] <= len(words) and _names(shingles, start, length)[0] == c["node"]:
                     out.append((c["node"], b" ".join(words[c["start"]:c["start"] + c["length"]]).decode()))
         yield pd.DataFrame(out, columns=["doc_id", "text"])
-    hashes_of_words.clear()
+    free_memory()
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each shared seed the runs of ``RUN`` words around it, which start at places in a row."""
     for batch in batches:
-        out = []
+        docs, texts, held = [], [], 0
         for doc, text, seeds in zip(batch["doc_id"], batch["text"], batch["seeds"], strict=True):
             h = _hashed(text)[0]
             seed = _seed_of_runs(h)
             start = np.flatnonzero(np.isin(seed, seeds))
             if len(start):
-                runs = _equal_runs(_shingles(h, SHINGLE), start, RUN)
-                first = np.flatnonzero(np.r_[True, np.diff(seed[start]) > 0])
-                number = np.diff(np.r_[first, len(start)])
-                place = (np.arange(len(start)) - np.repeat(first, number)).astype(np.uint64)
-                node = mix(np.add.reduceat(mix(runs.view(np.uint64) + place * _STEP), first) + number.astype(np.uint64))
-                out.append(pd.DataFrame({"doc_id": doc, "start": start[first], "node": node.view(np.int64),
-                                         "runs": np.split(runs, first[1:])}))
-        if out:
-            yield pd.concat(out)
-    hashes_of_words.clear()
+                docs.append(doc)
+                texts.append((h, start, seed[start]))
+                held += len(h)
+            if held > WORDS_AT_ONCE:
+                yield _around_seeds(docs, texts)
+                docs, texts, held = [], [], 0
+        if docs:
+            yield _around_seeds(docs, texts)
+    free_memory()
+
+
+def _around_seeds(docs: list, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """The windows of some documents, given their words, the starts of runs and the seed of each run."""
+    offset = np.cumsum([0, *(len(h) for h, _, _ in texts)])[:-1]
+    number = [len(s) for _, s, _ in texts]
+    shingles = _shingles(np.concatenate([h for h, _, _ in texts]), SHINGLE)
+    start, seed = (np.concatenate([t[i] for t in texts]) for i in (1, 2))
+    at = np.repeat(offset, number)
+    runs = _equal_runs(shingles, start + at, RUN)
+    first = np.flatnonzero(np.r_[True, np.diff(seed + at) != 0])
+    number = np.diff(np.r_[first, len(start)])
+    place = (np.arange(len(start)) - np.repeat(first, number)).astype(np.uint64)
+    node = mix(np.add.reduceat(mix(runs.view(np.uint64) + place * _STEP), first) + number.astype(np.uint64))
+    return pd.DataFrame({
+        "doc_id": np.repeat(docs, [len(s) for _, s, _ in texts])[first], "start": start[first], "node": node.view(np.int64),
+        "seed": _equal_runs(shingles, seed[first] + at[first], SEED), "runs": np.split(runs, first[1:])})
 
 
 def _joined(start: np.ndarray, length: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
@@ -245,20 +261,28 @@ def _equal_spans(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     once for each distinct window of them, not once for each copy.
     """
     spread = F.xxhash64("doc_id", "start")
-    seeds = stored(_matched(seeds, _in_several(seeds, "shared-seeds"), "node", "first", spread)
+    seeds = stored(lookup(seeds, _in_several(seeds, "shared-seeds"), ["node"], ["first"], "n", spread)
                    .groupBy("doc_id").agg(F.collect_set("start").alias("seeds")), "seeds")
-    found = stored(docs.join(seeds, "doc_id").mapInPandas(_windows, "doc_id long, start long, node long, runs array<long>"), "windows")
+    found = stored(docs.join(seeds, "doc_id").mapInPandas(_windows, "doc_id long, start long, node long, seed long, runs array<long>"), "windows")
     windows = stored(found.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                               F.first("runs").alias("runs")), "distinct-windows")
-    runs = windows.select(F.col("node").alias("window"), "first", "last", F.posexplode("runs").alias("place", "node"))
+                                               F.first("seed").alias("seed"), F.first("runs").alias("runs")), "distinct-windows")
+    # Equal runs have equal seeds, so the only window of a seed is one span as a whole.
+    by_seed = stored(windows.groupBy("seed").agg(
+        F.count("*").alias("n"), F.min("node").alias("node"), F.sum("n").alias("places"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.max(F.size("runs")).alias("size")), "window-seeds")
+    whole = by_seed.where("n = 1 and first < last").select(
+        "node", F.array(F.struct(F.lit(0).alias("skip"), (F.col("size") - 1).alias("end"), "first")).alias("spans"), F.col("places").alias("n"))
+    several = by_seed.where("n > 1").select("seed", "n", F.lit(True).alias("several"))
+    runs = _matched(windows, several, "seed", "several", F.col("node")).select(F.col("node").alias("window"), "first", "last", F.posexplode("runs").alias("place", "node"))
     shared = stored(runs.groupBy("node").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
                     .where("first < last").drop("last"), "shared-runs")
     # Runs of one window overlap, so those with the same first document are one span.
     spans = (_matched(runs.select("window", "place", "node"), shared, "node", "first", F.xxhash64("window", "place"))
              .groupBy("window", "first").agg(F.min("place").alias("skip"), F.max("place").alias("end"))
              .groupBy("window").agg(F.collect_list(F.struct("skip", "end", "first")).alias("spans")))
-    spans = stored(spans.withColumnRenamed("window", "node").join(windows.select("node", "n"), "node"), "window-spans")
-    return (_matched(found.select("doc_id", "start", "node"), spans, "node", "spans", spread)
+    spans = spans.withColumnRenamed("window", "node").join(windows.select("node", "n"), "node")
+    spans = stored(spans.unionByName(whole), "window-spans")
+    return (lookup(found.select("doc_id", "start", "node"), spans, ["node"], ["spans"], "n", spread)
             .select("doc_id", "start", F.explode("spans").alias("s"))
             .select("doc_id", (F.col("start") + F.col("s.skip")).alias("start"),
                     (F.col("s.end") - F.col("s.skip") + RUN).cast("long").alias("length"), "s.first"))
